@@ -19,13 +19,20 @@ from pyspark.sql import functions as F
 CHUNK_SCHEMA = "range_id bigint, part_xor int, found boolean"
 
 
-def _open(location: str):
+def resolve(location: str):
+    """The Arrow file system and inner path for a plain path, ``file:`` path or URI."""
     import pyarrow.fs as pafs
 
+    if location.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + location[len("file:"):].lstrip("/")
     if "://" in location:
-        fs, inner = pafs.FileSystem.from_uri(location)
-        return fs.open_input_file(inner)
-    return pafs.LocalFileSystem().open_input_file(location)
+        return pafs.FileSystem.from_uri(location)
+    return pafs.LocalFileSystem(), location
+
+
+def _open(location: str):
+    fs, inner = resolve(location)
+    return fs.open_input_file(inner)
 
 
 def _xor_chunks(batches, root: str):
