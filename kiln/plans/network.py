@@ -151,6 +151,24 @@ def read_packet_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, PACKET_LINE_SCHEMA, " ").select("time", "src_ip", "dst_ip", "proto", "protodata")
 
 
+# ---------------------------------------------------------------- learned views
+
+
+def verdict_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked-verdict probability for every traced connection that has no verdict."""
+    from kiln.operators.learning import verdict_classifier as classify
+
+    return classify(read_table(spark, tables_dir, "conn_trace"), read_table(spark, tables_dir, "block_verdicts"))
+
+
+def host_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Source hosts clustered by traffic behaviour, with a distance-to-centre outlier score."""
+    from kiln.operators.learning import host_behavior_clusters as cluster
+
+    return cluster(read_table(spark, tables_dir, "net_trace"), read_table(spark, tables_dir, "conn_trace"),
+                   read_table(spark, tables_dir, "block_verdicts"), k=k)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 FIREWALL_LOG_SQL = """
