@@ -36,7 +36,8 @@ def normalized_tokens(lines: DataFrame, text: str = "text", keep: Sequence[str]
 
 def line_bigrams(lines: DataFrame, text: str = "text", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per pair of adjacent normalised words in a line: ``*keep, pos, bigram``."""
-    return lines.select(*keep, F.posexplode(adjacent_pairs(normalized_words(text))).alias("pos", "bigram"))
+    words = lines.select(*keep, normalized_words(text).alias("_w"))
+    return words.select(*keep, F.posexplode(adjacent_pairs(F.col("_w"))).alias("pos", "bigram"))
 
 
 def word_count(lines: DataFrame, text: str = "text") -> DataFrame:
@@ -54,7 +55,9 @@ def sorted_word_count(lines: DataFrame, text: str = "text") -> DataFrame:
 
 def bigram_count(lines: DataFrame, text: str = "text") -> DataFrame:
     """Occurrences of every pair of adjacent normalised words within a line."""
-    pairs = lines.select(F.explode(adjacent_pairs(normalized_words(text))).alias("bigram"))
+    # The word array is built once per line, then sliced twice by reference.
+    words = lines.select(normalized_words(text).alias("_w"))
+    pairs = words.select(F.explode(adjacent_pairs(F.col("_w"))).alias("bigram"))
     return pairs.groupBy("bigram").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -35,12 +35,15 @@ def growth_factor_udf(spark: SparkSession, tables_dir: str, start: int = START,
     """Growth per ticker through the registered group function ``growth_factor``.
 
     The range is bound when the function is registered; the same range also
-    filters the scan so that only in-range rows reach Python.
+    filters the scan. The function only looks at a ticker's first and last
+    in-range dates, so only the rows of those two dates reach Python: a
+    ticker holding a large share of all quotes still sends two days of rows.
     """
     register_group_function(spark, "growth_factor", growth_of_group, "double", start=start, end=end)
     rows = ops.usable_quotes(_quotes(spark, tables_dir)).where(F.col("date").between(start, end))
     dates = rows.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    growth = rows.groupBy("ticker").agg(F.call_function("growth_factor", F.col("date"), F.col("open")).alias("growth"))
+    ends = rows.join(dates, "ticker").where((F.col("date") == F.col("first_date")) | (F.col("date") == F.col("last_date")))
+    growth = ends.groupBy("ticker").agg(F.call_function("growth_factor", F.col("date"), F.col("open")).alias("growth"))
     return dates.join(growth, "ticker").select("ticker", "first_date", "last_date", "growth")
 
 
