@@ -58,7 +58,10 @@ def tweet_columns(p: Column) -> list[Column]:
 
 def with_parsed(records: DataFrame, json: str = "json") -> DataFrame:
     """Adds ``_p`` (parsed struct) and ``_ok`` (well-formed flag) to raw records."""
-    parsed = records.withColumn("_p", parsed_tweet(json))
+    # The parse is produced by a one-element explode: a filter on its fields
+    # cannot be pushed below a generator, so the optimizer never copies the
+    # parse into the filter and each record is parsed once.
+    parsed = records.select("*", F.explode(F.array(parsed_tweet(json))).alias("_p"))
     return parsed.withColumn("_ok", is_json_object(json, F.col("_p")))
 
 

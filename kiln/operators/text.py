@@ -83,8 +83,11 @@ def book_word_stats(lines: DataFrame, text: str = "text", book: str = "book") ->
         F.count(F.when(F.size("w") == 0, F.lit(1))).alias("empty_lines"),
         F.sum(F.size("w")).cast("bigint").alias("tokens"),
     )
+    # explode_outer plus a filter on its output keeps the optimizer from
+    # copying the split into an inferred filter below the generator.
     distinct = (
-        per_line.select(book, F.explode("w").alias("word"))
+        per_line.select(book, F.explode_outer("w").alias("word"))
+        .where(F.col("word").isNotNull())
         .groupBy(book)
         .agg(F.count_distinct("word").alias("distinct_words"))
     )
