@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.tokens import WHITESPACE, adjacent_pairs, normalized_words, split_spaces, split_words
+from kiln.functions.tokens import WHITESPACE, normalized_word_pairs, normalized_words, split_spaces, split_words
 from kiln.operators.ranking import best_per_group, top_n_per_group
 
 
@@ -36,8 +36,8 @@ def normalized_tokens(lines: DataFrame, text: str = "text", keep: Sequence[str]
 
 def line_bigrams(lines: DataFrame, text: str = "text", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per pair of adjacent normalised words in a line: ``*keep, pos, bigram``."""
-    words = lines.select(*keep, normalized_words(text).alias("_w"))
-    return words.select(*keep, F.posexplode(adjacent_pairs(F.col("_w"))).alias("pos", "bigram"))
+    pairs = lines.select(*keep, F.posexplode(normalized_word_pairs(text)).alias("pos", "_p"))
+    return pairs.select(*keep, "pos", F.concat_ws(" ", "_p.first", "_p.second").alias("bigram"))
 
 
 def word_count(lines: DataFrame, text: str = "text") -> DataFrame:
@@ -55,9 +55,8 @@ def sorted_word_count(lines: DataFrame, text: str = "text") -> DataFrame:
 
 def bigram_count(lines: DataFrame, text: str = "text") -> DataFrame:
     """Occurrences of every pair of adjacent normalised words within a line."""
-    # The word array is built once per line, then sliced twice by reference.
-    words = lines.select(normalized_words(text).alias("_w"))
-    pairs = words.select(F.explode(adjacent_pairs(F.col("_w"))).alias("bigram"))
+    pairs = lines.select(F.explode(normalized_word_pairs(text)).alias("_p"))
+    pairs = pairs.select(F.concat_ws(" ", "_p.first", "_p.second").alias("bigram"))
     return pairs.groupBy("bigram").agg(F.count(F.lit(1)).alias("n"))
 
 
