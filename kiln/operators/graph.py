@@ -171,8 +171,11 @@ def connected_components(nodes: DataFrame, und: DataFrame, max_rounds: int = 200
         m_hi = large.groupBy("hi").agg(F.min("lo").alias("m"))
         moved = large.join(m_hi, "hi").select(F.col("lo").alias("x"), "m").unionByName(m_hi.select(F.col("hi").alias("x"), "m"))
         e = _durable(moved.where(F.col("x") != F.col("m")).select(F.col("x").alias("hi"), F.col("m").alias("lo")).distinct())
-        centres_are_roots = e.join(e.select(F.col("hi").alias("lo")), "lo", "left_semi").limit(1).count() == 0
-        if centres_are_roots and e.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() == 0:
+        # Done when every edge is (node, root): no root is itself attached
+        # elsewhere and no node hangs from two roots. One job checks both.
+        attached_root = e.join(e.select(F.col("hi").alias("lo")), "lo", "left_semi").select(F.lit(1).alias("x"))
+        two_roots = e.groupBy("hi").count().where(F.col("count") > 1).select(F.lit(1).alias("x"))
+        if attached_root.unionByName(two_roots).limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
