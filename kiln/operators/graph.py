@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators.ranking import top_k
+from kiln.operators.skew import salted_join
 from kiln.session import checkpoint_root
 
 
@@ -115,7 +116,11 @@ def triangles(und: DataFrame) -> DataFrame:
     outs = oriented.groupBy("u").agg(F.collect_list("v").alias("outs"))
     ou = outs.select(F.col("u"), F.col("outs").alias("ou"))
     ov = outs.select(F.col("u").alias("v"), F.col("outs").alias("ov"))
-    closed = oriented.join(ou, "u").join(ov, "v")
+    # Hub ends are spread over several tasks: a node's out-list is copied once
+    # per salt instead of meeting all of its edges in one task. A node's degree
+    # bounds its edges on either side, so the degree table sizes the salts.
+    by_u = salted_join(oriented, ou, "u", bucket_rows=4096, counts=deg.select(F.col("node").alias("u"), F.col("degree").alias("_n")))
+    closed = salted_join(by_u, ov, "v", bucket_rows=4096, counts=deg.select(F.col("node").alias("v"), F.col("degree").alias("_n")))
     return closed.select("u", "v", F.explode(F.array_intersect("ou", "ov")).alias("w"))
 
 

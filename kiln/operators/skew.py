@@ -1,0 +1,57 @@
+"""Joining many rows per key to one row per key when a few keys are hot.
+
+A plain equi-join sends every row of a key to one task; when one key holds a
+large share of the rows, that task is the whole job. ``salted_join`` splits
+hot keys: the hottest keys (at most ``max_hot`` of them, a fixed bound, so
+their table is broadcast) get ``ceil(rows / bucket_rows)`` salt values; their
+rows draw a salt from a hash of the row, the single row on the other side is
+copied once per salt, and the join runs on (key, salt). Every other key keeps
+salt 0 and joins as usual, so the result is exactly the plain join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(
+    rows: DataFrame, key: Sequence[str], bucket_rows: int, max_hot: int = 10_000, counts: DataFrame | None = None
+) -> DataFrame:
+    """Keys with more than ``bucket_rows`` rows (the ``max_hot`` largest) and their salt counts.
+
+    ``counts`` (key columns and ``_n``) saves the count when the caller has it.
+    """
+    if counts is None:
+        counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.where(F.col("_n") > bucket_rows).orderBy(F.col("_n").desc()).limit(max_hot)
+    return top.select(*key, F.ceil(F.col("_n") / F.lit(bucket_rows)).cast("int").alias("_salts"))
+
+
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str | Sequence[str],
+    bucket_rows: int = 1 << 16,
+    max_hot: int = 10_000,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """``rows.join(per_key, key, how)`` for a ``per_key`` table with one row per key.
+
+    ``how`` is ``inner`` or ``left``. Hot keys of ``rows`` are spread over
+    several tasks; the output equals the plain join. The salt is a hash of
+    the whole row, so rows equal in every column share a task.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    hot = F.broadcast(hot_keys(rows, keys, bucket_rows, max_hot, counts))
+    row_cols = [F.col(c) for c in rows.columns]
+    salted_rows = rows.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*row_cols), F.col("_salts")).cast("int"))
+    ).drop("_salts")
+    copies = per_key.join(hot, keys, "left").select(
+        "*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt")
+    ).drop("_salts")
+    return salted_rows.join(copies, keys + ["_salt"], how).drop("_salt")

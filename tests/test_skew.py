@@ -1,0 +1,14 @@
+from kiln.operators.skew import hot_keys, salted_join
+from tests.oracle import assert_rows_equal
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    rows = [(1, i) for i in range(50)] + [(2, 1), (2, 2), (3, 7), (None, 5), (1, 3)]
+    left = spark.createDataFrame(rows, "k bigint, v bigint")
+    right = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d"), (None, "n")], "k bigint, tag string")
+    for how in ("inner", "left"):
+        want = left.join(right, "k", how).collect()
+        got = salted_join(left, right, "k", bucket_rows=4, how=how)
+        assert_rows_equal(got.select("k", "v", "tag").collect(), [tuple(r) for r in want])
+    salts = {r.k: r._salts for r in hot_keys(left, ["k"], 4).collect()}
+    assert salts == {1: 13}
