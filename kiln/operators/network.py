@@ -59,6 +59,33 @@ def block_rate_by_source(log: DataFrame, action: str = BLOCKED) -> DataFrame:
     )
 
 
+def source_counts(trace: DataFrame, verdicts: DataFrame, action: str = BLOCKED) -> DataFrame:
+    """Per source: firewall-log rows and blocked rows, without building the log.
+
+    Both sides are first counted per connection id (the trace per id and
+    source), so a connection id repeated on both sides adds the product of
+    its counts rather than the product of its rows, and the join moves one
+    row per id. Equal to counting ``firewall_log(trace, verdicts)``.
+    """
+    t = (
+        trace.select(F.col("conn_id").cast("bigint").alias("conn_id"), "src_ip")
+        .where(F.col("conn_id").isNotNull())
+        .groupBy("conn_id", "src_ip")
+        .agg(F.count(F.lit(1)).alias("tn"))
+    )
+    hit = F.coalesce((F.col("action") == action).cast("bigint"), F.lit(0))
+    v = (
+        verdicts.select(F.col("conn_id").cast("bigint").alias("conn_id"), "action")
+        .where(F.col("conn_id").isNotNull())
+        .groupBy("conn_id")
+        .agg(F.count(F.lit(1)).alias("vn"), F.sum(hit).alias("vb"))
+    )
+    return t.join(v, "conn_id").groupBy("src_ip").agg(
+        F.sum(F.col("tn") * F.col("vn")).cast("bigint").alias("connections"),
+        F.sum(F.col("tn") * F.col("vb")).cast("bigint").alias("blocked"),
+    )
+
+
 def top_sources(log: DataFrame, k: int = 10, blocked_only: bool = False) -> DataFrame:
     """The k sources with most logged (or blocked) connections."""
     counts = blocked_by_source(log) if blocked_only else connections_by_source(log)

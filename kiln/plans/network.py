@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import network as net
+from kiln.operators.ranking import top_k
 from kiln.sources.tables import read_table
 from kiln.sources.text import read_delimited, read_lines, write_delimited, write_many, write_sorted_text
 
@@ -28,6 +29,10 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return net.firewall_log(read_table(spark, tables_dir, "conn_trace"), read_table(spark, tables_dir, "block_verdicts"))
 
 
+def _source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return net.source_counts(read_table(spark, tables_dir, "conn_trace"), read_table(spark, tables_dir, "block_verdicts"))
+
+
 def firewall_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every traced connection joined to each of its verdicts."""
     return _log(spark, tables_dir)
@@ -35,22 +40,25 @@ def firewall_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connections_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined firewall-log rows per source address, any verdict."""
-    return net.connections_by_source(_log(spark, tables_dir))
+    return _source_counts(spark, tables_dir).select("src_ip", F.col("connections").alias("n"))
 
 
 def firewall_top_sources(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k sources with the most logged connections."""
-    return net.top_sources(_log(spark, tables_dir), k)
+    counts = _source_counts(spark, tables_dir).select("src_ip", F.col("connections").alias("n"))
+    return top_k(counts, k, "n", "src_ip")
 
 
 def blocked_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocked connections per source, all sources, in descending order of count."""
-    return net.blocked_by_source(_log(spark, tables_dir))
+    counts = _source_counts(spark, tables_dir).where(F.col("blocked") > 0).select("src_ip", F.col("blocked").alias("n"))
+    return counts.orderBy(F.col("n").desc(), F.col("src_ip").asc())
 
 
 def block_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: joined connections, blocked connections and the blocked share."""
-    return net.block_rate_by_source(_log(spark, tables_dir))
+    counts = _source_counts(spark, tables_dir)
+    return counts.withColumn("rate", F.col("blocked") / F.col("connections"))
 
 
 def unmatched_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
