@@ -173,7 +173,9 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> Dat
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang")
     marked = rows.join(trusted, "doc_id", "left").withColumn("held_out", F.col("trusted") & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0))
     marked = marked.withColumn("trusted", F.coalesce(F.col("trusted") & ~F.col("held_out"), F.lit(False)))
-    found = log_likelihoods(rows, gram_probabilities(gram_counts(marked)))
+    checkpoint_root(docs.sparkSession)
+    # Every order of the model reads the counts, the only step that reads all texts.
+    found = log_likelihoods(rows, gram_probabilities(gram_counts(marked).checkpoint()))
     facts = found.join(marked.select("doc_id", "lang", "held_out"), "doc_id").checkpoint()
     usual = facts.agg(F.try_divide(F.sum("logp"), F.sum("chars")).alias("usual"))
     steady = F.exp(-(F.col("logp") + STEADY_CHARS * F.col("usual")) / (F.col("chars") + STEADY_CHARS))

@@ -32,7 +32,7 @@ from kiln.session import checkpoint_root
 from kiln.sources.tables import read_table
 
 GRAM = 24
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Window starts looked at together, which bounds working memory in long texts.
 SLICE = 1 << 20
 
@@ -281,7 +281,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     largest. Other columns are ignored. ``length`` lies between 32 and 150.
 
     ``block_bytes`` bounds what a task holds at once; raise it with the input,
-    since every block sends a parcel to each bucket and buckets outnumber blocks four to one.
+    since every block sends a parcel to each bucket and buckets outnumber blocks two to one.
     """
     if not 32 <= length <= 150:
         raise ValueError("length must lie between 32 and 150 bytes")
@@ -289,7 +289,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     none = np.iinfo(np.int64).max
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(none)).alias("doc_id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     blocks = _blocks(rows, block_bytes).checkpoint()
-    buckets = max(16, 4 * blocks.count())
+    buckets = max(16, 2 * blocks.count())
 
     def ask(row: dict) -> Iterator[dict]:
         block = _Block(row, length)
