@@ -32,7 +32,7 @@ from kiln.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Marks that often follow a word.
 MARKS = frozenset(".,;:!?")
 #: Letters whose lower case depends on their place or takes two characters.
@@ -153,6 +153,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
             if keep_ids:
                 arrays, names = [*arrays, pa.array(ids, pa.list_(pa.int32()))], [*names, "ids"]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
+        # The worker lives on for other tasks, which need the memory.
+        encoder.clear()
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, schema)

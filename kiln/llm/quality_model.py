@@ -55,7 +55,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
                     codes.append(distinct)
                     counts.append(n if flag else np.zeros(len(n)))
                     waiting += len(n)
-            if waiting > 4_000_000:
+            if waiting > 2_000_000:
                 yield merged()
                 codes, counts, waiting = [], [], 0
         if waiting:
