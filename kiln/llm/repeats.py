@@ -34,7 +34,7 @@ from kiln.sources.tables import read_table
 GRAM = 24
 BLOCK_BYTES = 8 << 20
 #: Window starts looked at together, which bounds working memory in long texts.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 def _squeeze(*arrays: np.ndarray) -> bytes:
@@ -134,6 +134,8 @@ def _each_row(fn, schema: pa.Schema):
             for k in range(batch.num_rows):
                 for out in fn(batch.slice(k, 1).to_pylist()[0]):
                     yield pa.RecordBatch.from_pydict(out, schema=schema)
+                # Workers outlive their tasks; what Arrow keeps in reserve would add up.
+                pa.default_memory_pool().release_unused()
 
     return run
 
@@ -267,7 +269,7 @@ class _Block:
             at = self.start[row] + begin[rec]
             np.add.at(edge, at, 1)
             np.add.at(edge, at + count[rec] + self.length - 1, -1)
-        return np.cumsum(edge[:-1]) > 0
+        return np.cumsum(edge[:-1], dtype=np.int32) > 0
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
