@@ -75,11 +75,12 @@ def _discounts(counts: DataFrame) -> DataFrame:
 
 def gram_probabilities(counts: DataFrame) -> DataFrame:
     """Natural log probability ``logp`` of the last character of every n-gram in ``counts``, given those before it."""
+    checkpoint_root(counts.sparkSession)
     orders = {ORDER: counts}
     for m in range(ORDER - 1, 0, -1):
         # Lower orders count the distinct characters seen before an n-gram, not its occurrences.
         suffix = F.col("gram").bitwiseAND(F.lit((1 << (BITS * m)) - 1).cast("bigint"))
-        orders[m] = orders[m + 1].groupBy(suffix.alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        orders[m] = orders[m + 1].groupBy(suffix.alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")).checkpoint()
     lower = None
     for m in range(1, ORDER + 1):
         rows = orders[m].crossJoin(F.broadcast(_discounts(orders[m])))
