@@ -48,7 +48,7 @@ def tweet_columns(p: Column) -> list[Column]:
         p["created_at"].alias("created_at"),
         p["text"].alias("text"),
         p["retweeted"].alias("retweeted"),
-        F.when(count_text.rlike(r"^-?[0-9]+$"), count_text.try_cast("bigint")).alias("retweet_count"),
+        F.when(count_text.rlike(r"^-?[0-9]+\z"), count_text.try_cast("bigint")).alias("retweet_count"),
         p["user"]["screen_name"].alias("screen_name"),
         p["user"]["followers_count"].alias("followers_count"),
         p["user"]["statuses_count"].alias("statuses_count"),

@@ -227,4 +227,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rou
         delta, lost = new.agg(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("old")), F.coalesce(F.sum(F.when(F.col("sink"), F.col("pr"))), F.lit(0.0))).first()
         if delta <= tol:
             break
+    else:
+        raise RuntimeError("PageRank did not converge")
     return ranks.select("node", F.col("pr").alias("page_rank"))

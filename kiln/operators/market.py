@@ -61,7 +61,8 @@ def top_growth(quotes: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT
 
 def yearly_growth(quotes: DataFrame) -> DataFrame:
     """Growth of each ticker within every calendar year it traded."""
-    rows = usable_quotes(quotes).select("ticker", F.expr("CAST(date DIV 10000 AS INT)").alias("year"), "date", "open")
+    in_year = (F.col("date") % 10000).between(101, 1231)
+    rows = usable_quotes(quotes).where(in_year).select("ticker", F.expr("CAST(date DIV 10000 AS INT)").alias("year"), "date", "open")
     g = _growth(rows, ["ticker", "year"])
     return g.select(
         "ticker",

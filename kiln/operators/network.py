@@ -152,7 +152,7 @@ def tcp_destinations(trace: DataFrame, proto: str = "tcp") -> DataFrame:
     The source loses its port; the destination keeps it.
     """
     return (
-        trace.where(full_match("proto", proto))
+        trace.where(F.col("proto") == proto if proto.isalnum() else full_match("proto", proto))
         .select(strip_last_part("src_ip").alias("src_host"), "dst_ip")
         .where(F.col("src_host").isNotNull() & F.col("dst_ip").isNotNull())
     )

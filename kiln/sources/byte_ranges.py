@@ -46,9 +46,14 @@ def _xor_chunks(batches, root: str):
             for path, off, length in zip(pdf["path"], pdf["chunk_offset"], pdf["chunk_length"]):
                 location = root + path if root else path
                 if location not in handles:
+                    # One open file at a time, however many a batch names.
+                    for old in handles.values():
+                        if old is not None:
+                            old.close()
+                    handles.clear()
                     try:
                         handles[location] = _open(location)
-                    except (FileNotFoundError, IsADirectoryError, OSError):
+                    except (FileNotFoundError, IsADirectoryError):
                         handles[location] = None
                 f = handles[location]
                 if f is None:

@@ -46,12 +46,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", parts: int | None
     An existing ``path`` is an error unless ``overwrite`` is set.
     """
     out = df.repartition(parts) if parts else df
-    (
-        out.write.mode("overwrite" if overwrite else "errorifexists")
-        .options(sep=sep, quote="", escapeQuotes="false", emptyValue="", nullValue="", header="false",
-                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .csv(path)
-    )
+    render_delimited(out, sep).write.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
 def render_json(df: DataFrame) -> DataFrame:
@@ -60,8 +55,8 @@ def render_json(df: DataFrame) -> DataFrame:
 
 
 def render_delimited(df: DataFrame, sep: str = "\t") -> DataFrame:
-    """Each whole row as one separator-joined text, column ``record``."""
-    return df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("record"))
+    """Each whole row as one separator-joined text, column ``record``; a null is an empty field."""
+    return df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]).alias("record"))
 
 
 def write_sorted_text(

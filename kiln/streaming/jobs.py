@@ -222,20 +222,22 @@ def read_firewall_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).json(os.path.join(out_dir, "firewall_log"))
 
 
-def packet_minutes(trace: DataFrame, lateness: str = "6 hours") -> DataFrame:
+def packet_minutes(trace: DataFrame, lateness: str | None = None) -> DataFrame:
     """Packets per UTC minute of capture time and protocol.
 
     ``time`` is decimal seconds since the epoch; other values are left out.
-    Rows up to ``lateness`` behind the newest capture time seen still count;
-    window state is dropped once the watermark passes it.
+    Every late row counts, and the state holds one row per minute and protocol.
+    With ``lateness``, rows further behind the newest capture time are left out
+    and their state is dropped.
     """
-    seconds = F.when(F.col("time").rlike(r"^[0-9]+(\.[0-9]+)?$"), F.col("time").try_cast("decimal(38,9)"))
+    seconds = F.when(F.col("time").rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.col("time").try_cast("decimal(38,9)"))
     ts = trace.select(F.timestamp_seconds(seconds).alias("ts"), "proto").where(F.col("ts").isNotNull())
-    counts = ts.withWatermark("ts", lateness).groupBy(F.window("ts", "1 minute"), "proto").agg(F.count(F.lit(1)).alias("packets"))
+    ts = ts.withWatermark("ts", lateness) if lateness else ts
+    counts = ts.groupBy(F.window("ts", "1 minute"), "proto").agg(F.count(F.lit(1)).alias("packets"))
     return counts.select(F.col("window.start").alias("minute"), "proto", "packets")
 
 
-def start_packet_minutes(trace: DataFrame, out_dir: str, lateness: str = "6 hours", once: bool = True) -> StreamingQuery:
+def start_packet_minutes(trace: DataFrame, out_dir: str, lateness: str | None = None, once: bool = True) -> StreamingQuery:
     return start_changelog(packet_minutes(trace, lateness), os.path.join(out_dir, "packet_minutes"), _ck(out_dir, "packet_minutes"), once=once)
 
 
