@@ -24,13 +24,22 @@ def full_match(c: str | Column, pattern: str) -> Column:
     return col.rlike(r"\A(?:" + pattern + r")\z")
 
 
-def epoch_seconds(c: str | Column) -> Column:
-    """A text time of decimal epoch seconds as DECIMAL(38, 9); null if it is not such a number."""
+# Seconds since 1970 of the first and last second that a timestamp can show (years 1 to 9999).
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def epoch_second(c: str | Column) -> Column:
+    """The whole second, rounded down, of a text time in decimal seconds since 1970.
+
+    Any number of decimals is exact, since the fraction is never turned into a
+    number. Null for other texts and for times outside the years 1 to 9999.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(r"^-?[0-9]+([.][0-9]+)?$"), col.try_cast("decimal(38,9)"))
+    whole = F.regexp_extract(col, r"\A(-?[0-9]+)(?:[.][0-9]+)?\z", 1).try_cast("bigint")
+    below = col.rlike(r"\A-[0-9]+[.]0*[1-9]").cast("int")
+    return F.when(whole.between(FIRST_SECOND + 1, LAST_SECOND), whole - below)
 
 
-def floor_to(seconds: Column, width_seconds: int) -> Column:
-    """The UTC timestamp starting the ``width_seconds`` bucket that holds ``seconds``."""
-    start = F.floor(seconds / F.lit(width_seconds)).cast("bigint") * F.lit(width_seconds)
-    return F.timestamp_seconds(start)
+def floor_to(second: Column, width_seconds: int) -> Column:
+    """The UTC timestamp starting the ``width_seconds`` bucket that holds a whole second."""
+    return F.timestamp_seconds(second - F.pmod(second, F.lit(width_seconds)))

@@ -3,8 +3,7 @@
 Parsing is Spark's JSON reader (``from_json``) with a declared schema. A field
 of the wrong JSON type becomes null on its own; the rest of the record is
 kept. A record counts as well-formed only when its text is one syntactically
-valid JSON object; that test runs a second, key-only scan solely on the
-records the first parse flagged.
+valid JSON object.
 """
 
 from __future__ import annotations
@@ -13,46 +12,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fields read from each tweet object. ``retweet_count`` is read as text so that a
-# JSON integer and a string of digits are both accepted.
+# JSON integer and a string of digits are both accepted; variants keep the JSON
+# type, which tells a name from a number. ``end`` belongs to the closing element
+# that ``parsed_record`` adds.
 TWEET_SCHEMA = (
-    "id bigint, created_at string, text string, retweeted boolean, retweet_count string, "
-    "user struct<screen_name: string, followers_count: bigint, statuses_count: bigint>, "
-    "entities struct<hashtags: array<struct<text: string>>>, _corrupt string"
+    "array<struct<id: bigint, created_at: string, text: string, retweeted: boolean, retweet_count: string, "
+    "user: struct<screen_name: variant, followers_count: bigint, statuses_count: bigint>, "
+    "entities: struct<hashtags: array<variant>>, end: bigint>>"
 )
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 TWEET_COLUMNS = [
     "tweet_id", "created_at", "text", "retweeted", "retweet_count",
     "screen_name", "followers_count", "statuses_count", "hashtags",
 ]
 
 
-def parsed_tweet(json: str | Column) -> Column:
-    """The tweet struct of a JSON text (fields of another type are null)."""
+def parsed_record(json: str | Column) -> Column:
+    """The elements read from a text: for one JSON object, its tweet struct and a closing element.
+
+    The JSON reader stops after the first complete value. So the text is read
+    as the first of two array elements, the second holding the text's hash: only
+    a text that is exactly one value leaves both in their places.
+    """
     j = F.col(json) if isinstance(json, str) else json
-    return F.from_json(j, TWEET_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    framed = F.concat(F.lit("["), j, F.lit(',{"end":'), F.xxhash64(j).cast("string"), F.lit("}]"))
+    return F.from_json(framed, TWEET_SCHEMA, STRICT_JSON)
 
 
-def is_json_object(json: str | Column, parsed: Column) -> Column:
-    """True when the text is one syntactically valid JSON object."""
+def is_one_object(json: str | Column, elements: Column) -> Column:
+    """True when ``parsed_record`` found one object and the closing element behind it."""
     j = F.col(json) if isinstance(json, str) else json
-    closes = j.rlike(r"\}\s*$")
-    exact = F.when(parsed["_corrupt"].isNull(), F.lit(True)).otherwise(F.json_object_keys(j).isNotNull())
-    return F.coalesce(parsed.isNotNull() & closes & exact, F.lit(False))
+    whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))["end"] == F.xxhash64(j))
+    return F.coalesce(whole & F.get(elements, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def tweet_columns(p: Column) -> list[Column]:
     """Typed tweet columns from a parsed struct."""
     count_text = p["retweet_count"]
+    name = p["user"]["screen_name"]
+    tags = F.transform(p["entities"]["hashtags"], lambda h: F.try_variant_get(h, "$.text", "string"))
     return [
         p["id"].alias("tweet_id"),
         p["created_at"].alias("created_at"),
         p["text"].alias("text"),
         p["retweeted"].alias("retweeted"),
         F.when(count_text.rlike(r"^-?[0-9]+\z"), count_text.try_cast("bigint")).alias("retweet_count"),
-        p["user"]["screen_name"].alias("screen_name"),
+        F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias("screen_name"),
         p["user"]["followers_count"].alias("followers_count"),
         p["user"]["statuses_count"].alias("statuses_count"),
-        F.coalesce(F.transform(p["entities"]["hashtags"], lambda h: h["text"]), F.array().cast("array<string>")).alias("hashtags"),
+        F.coalesce(tags, F.array().cast("array<string>")).alias("hashtags"),
     ]
 
 
@@ -61,8 +71,8 @@ def with_parsed(records: DataFrame, json: str = "json") -> DataFrame:
     # The parse is produced by a one-element explode: a filter on its fields
     # cannot be pushed below a generator, so the optimizer never copies the
     # parse into the filter and each record is parsed once.
-    parsed = records.select("*", F.explode(F.array(parsed_tweet(json))).alias("_p"))
-    return parsed.withColumn("_ok", is_json_object(json, F.col("_p")))
+    parsed = records.select("*", F.explode(F.array(parsed_record(json))).alias("_e"))
+    return parsed.withColumn("_ok", is_one_object(json, F.col("_e"))).withColumn("_p", F.get("_e", F.lit(0))).drop("_e")
 
 
 def tweet_fields(records: DataFrame, json: str = "json", keep: tuple[str, ...] = ("record_id",)) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators.ranking import top_k
-from kiln.operators.skew import salted_join
 from kiln.session import checkpoint_root
 
 
@@ -104,23 +103,31 @@ def undirected_degrees(und: DataFrame) -> DataFrame:
     return symmetrize(und).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
 
 
+# Edges of one node that may meet its list of neighbours in one task.
+EDGES_PER_SALT = 4096
+
+
 def triangles(und: DataFrame) -> DataFrame:
     """Every triangle once, as ``u, v, w``, from the degree-oriented graph."""
     deg = undirected_degrees(und)
     da = deg.select(F.col("node").alias("a"), F.col("degree").alias("da"))
     db = deg.select(F.col("node").alias("b"), F.col("degree").alias("db"))
     e = und.join(da, "a").join(db, "b")
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = e.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
-    outs = oriented.groupBy("u").agg(F.collect_list("v").alias("outs"))
-    ou = outs.select(F.col("u"), F.col("outs").alias("ou"))
-    ov = outs.select(F.col("u").alias("v"), F.col("outs").alias("ov"))
-    # Hub ends are spread over several tasks: a node's out-list is copied once
-    # per salt instead of meeting all of its edges in one task. A node's degree
-    # bounds its edges on either side, so the degree table sizes the salts.
-    by_u = salted_join(oriented, ou, "u", bucket_rows=4096, counts=deg.select(F.col("node").alias("u"), F.col("degree").alias("_n")))
-    closed = salted_join(by_u, ov, "v", bucket_rows=4096, counts=deg.select(F.col("node").alias("v"), F.col("degree").alias("_n")))
+    low, high = F.struct(F.col("da").alias("d"), F.col("a").alias("id")), F.struct(F.col("db").alias("d"), F.col("b").alias("id"))
+    ends = e.select(F.least(low, high).alias("l"), F.greatest(low, high).alias("h"))
+    # A node's degree bounds its edges on either side. Each edge carries both
+    # degrees, so it knows over how many tasks (salts) the edges of its ends are
+    # spread; a node's out-list is copied once per salt.
+    oriented = ends.select(
+        F.col("l.id").alias("u"), F.col("h.id").alias("v"), F.col("l.d").alias("du"),
+        F.pmod(F.xxhash64("h.id"), F.ceil(F.col("l.d") / EDGES_PER_SALT)).alias("su"),
+        F.pmod(F.xxhash64("l.id"), F.ceil(F.col("h.d") / EDGES_PER_SALT)).alias("sv"),
+    )
+    outs = oriented.groupBy("u", "du").agg(F.collect_list("v").alias("outs"))
+    copies = outs.select("u", "outs", F.explode(F.sequence(F.lit(0), F.ceil(F.col("du") / EDGES_PER_SALT) - 1)).alias("s"))
+    of_u = copies.select("u", F.col("s").alias("su"), F.col("outs").alias("ou"))
+    of_v = copies.select(F.col("u").alias("v"), F.col("s").alias("sv"), F.col("outs").alias("ov"))
+    closed = oriented.join(of_u, ["u", "su"]).join(of_v, ["v", "sv"])
     return closed.select("u", "v", F.explode(F.array_intersect("ou", "ov")).alias("w"))
 
 

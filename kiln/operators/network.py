@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.functions.network import epoch_seconds, floor_to, full_match, strip_last_part
+from kiln.functions.network import epoch_second, floor_to, full_match, strip_last_part
 from kiln.operators.ranking import top_k
 
 BLOCKED = "Blocked"
@@ -135,7 +135,7 @@ def hourly_blocked_connections(log: DataFrame, action: str = BLOCKED) -> DataFra
     """Per UTC hour of connection time: rows, blocked rows and distinct blocked sources."""
     is_blocked = F.col("action") == action
     return (
-        log.withColumn("_sec", epoch_seconds("time"))
+        log.withColumn("_sec", epoch_second("time"))
         .where(F.col("_sec").isNotNull())
         .groupBy(floor_to(F.col("_sec"), 3600).alias("hour"))
         .agg(
@@ -168,12 +168,15 @@ def distinct_destinations(trace: DataFrame, proto: str = "tcp") -> DataFrame:
     return tcp_destinations(trace, proto).groupBy("src_host").agg(F.count_distinct("dst_ip").alias("n"))
 
 
-def approx_distinct_destinations(trace: DataFrame, proto: str = "tcp", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct destinations per source host, in bounded memory."""
+def approx_distinct_destinations(trace: DataFrame, proto: str = "tcp", log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct destinations per source host, in bounded memory.
+
+    The sketch stays sparse for hosts with few destinations, which most are.
+    """
     return (
         tcp_destinations(trace, proto)
         .groupBy("src_host")
-        .agg(F.approx_count_distinct("dst_ip", rsd).cast("double").alias("n_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("dst_ip", log2_registers)).cast("double").alias("n_estimate"))
     )
 
 

@@ -3,8 +3,8 @@
 Counting is ``explode`` then ``groupBy().count()``: the partial aggregate
 collapses hot words (Zipf heads, the empty token) inside each task before the
 shuffle. Line numbering never puts all lines of a book (or the corpus) in one
-task: the order key is cut into blocks at approximate quantiles, rows are
-numbered per block, and a small table of block offsets makes the numbers
+task: the order key is cut into blocks of equal width, rows are numbered per
+block, and a small table of block offsets makes the numbers
 global.
 """
 
@@ -100,51 +100,28 @@ def approx_distinct_words(lines: DataFrame, text: str = "text", book: str = "boo
     return words.groupBy(book).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_estimate"))
 
 
-def _block_of(col, bounds: list) -> "F.Column":
-    """Index of the block holding ``col`` for ascending ``bounds``: a balanced tree of comparisons."""
-
-    def build(lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(col < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(bounds))
-
-
 def gapless_row_number(
     df: DataFrame,
     order_by: str,
     group: Sequence[str] = (),
     out: str = "row_no",
-    parts: int | None = None,
+    block_ids: int = 1 << 20,
 ) -> DataFrame:
-    """Adds ``out``: the 1-based position of each row within its group by numeric ``order_by``.
-
-    ``order_by`` must be unique within a group. The order key is cut into
-    ``parts`` blocks at approximate quantiles (one cheap pass; the bounds are
-    fixed literals, so every later pass and every retried task agrees on them).
-    Rows are numbered inside each (block, group) by a window whose partitions
-    are bounded by the block size, and a table of per-block running offsets
-    (at most blocks + groups rows) makes the numbers global. No task ever holds
-    a whole group.
+    """Adds ``out``: the 1-based position of each row within its group by the integer ``order_by``.
+
+    ``order_by`` must be present and unique within a group. So the rows whose
+    ids fall into one run of ``block_ids`` integers are at most that many per
+    group: a window numbers each such block, and a table with one row per block
+    and group holds how many rows come before it. No task ever holds a whole group.
     """
-    spark = df.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    integral = df.schema[order_by].dataType.typeName() in ("long", "integer", "short", "byte")
-    probs = [i / parts for i in range(1, parts)]
-    raw = df.where(F.col(order_by).isNotNull()).approxQuantile(order_by, probs, 1.0 / (8 * parts)) if probs else []
-    bounds = sorted({int(b) if integral else b for b in raw})
-    keyed = df.withColumn("_blk", _block_of(F.col(order_by), bounds))
+    start = F.col(order_by) - F.pmod(F.col(order_by), F.lit(block_ids))
+    keyed = df.withColumn("_blk", start)
     counts = keyed.groupBy("_blk", *group).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_blk", *group, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    if not group:
-        # One row per block: its size is bounded by the block count.
-        offsets = F.broadcast(offsets)
     local = Window.partitionBy("_blk", *group).orderBy(order_by)
     k, o = keyed.withColumn("_local", F.row_number().over(local)).alias("_k"), offsets.alias("_o")
-    cond = [F.col("_k._blk") == F.col("_o._blk")] + [F.col(f"_k.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in group]
+    cond = [F.col(f"_k.{c}").eqNullSafe(F.col(f"_o.{c}")) for c in ("_blk", *group)]
     return k.join(o, cond).select(
         *[F.col(f"_k.{c}") for c in df.columns],
         (F.col("_o._offset") + F.col("_k._local")).alias(out),

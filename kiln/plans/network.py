@@ -51,7 +51,9 @@ def firewall_top_sources(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def blocked_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocked connections per source, all sources, in descending order of count."""
-    counts = _source_counts(spark, tables_dir).where(F.col("blocked") > 0).select("src_ip", F.col("blocked").alias("n"))
+    # The filter reaches the scan of the verdicts, so other verdicts are never shuffled.
+    blocks = read_table(spark, tables_dir, "block_verdicts").where(F.col("action") == net.BLOCKED)
+    counts = net.source_counts(read_table(spark, tables_dir, "conn_trace"), blocks).select("src_ip", F.col("blocked").alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("src_ip").asc())
 
 

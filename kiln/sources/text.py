@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -17,13 +18,23 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 def read_delimited(spark: SparkSession, path: str | Sequence[str], schema: str, sep: str = "\t") -> DataFrame:
     """Typed scan of separator-delimited text with no header and no quoting.
 
-    Extra fields are dropped; missing or unparseable fields are null.
+    Extra fields are dropped, however many; missing, empty or unparseable
+    fields are null. Blank lines give no row.
+    """
+    fields = StructType.fromDDL(schema).fields
+    parts = F.split(F.col("line"), r"\Q" + sep + r"\E", len(fields) + 1)
+    values = [F.nullif(F.get(parts, F.lit(i)), F.lit("")).try_cast(f.dataType).alias(f.name) for i, f in enumerate(fields)]
+    return read_lines(spark, path).where(F.trim("line") != "").select(*values)
+
+
+def read_numberable_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Lines of plain text files as ``line_id, book, text``, ready for numbering.
+
+    ``book`` is the file's name; ``line_id`` rises along each file and has gaps.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return (
-        spark.read.schema(schema)
-        .options(sep=sep, quote="", header="false", mode="PERMISSIVE", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .csv(paths)
+    return spark.read.text(paths).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("book"), F.col("value").alias("text")
     )
 
 

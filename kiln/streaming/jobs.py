@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
+from kiln.functions.network import epoch_second
 from kiln.functions.tokens import BLANKS, split_words
 from kiln.functions.tweets import tweet_fields
 from kiln.operators.network import BLOCKED, blocked_connections, firewall_log
@@ -60,6 +61,8 @@ def _number_batch(out_dir: str, order_by: str, group: Sequence[str], text: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if order_by not in batch.columns:
+            batch = batch.withColumn(order_by, F.monotonically_increasing_id())
         lines = batch.select(order_by, *group, text).persist()
         try:
             if batch_id > 0:
@@ -86,7 +89,8 @@ def start_numbered_lines(
     """Numbers lines per group as they arrive; each numbered line is one JSON text line.
 
     Within a micro-batch lines are numbered in ``order_by`` order, so lines of
-    a group must arrive in that order across batches.
+    a group must arrive in that order across batches. Without an ``order_by``
+    column, as in plain text files, lines keep the order of their files.
     """
     w = lines.writeStream.foreachBatch(_number_batch(out_dir, order_by, group, text)).option("checkpointLocation", _ck(out_dir, "numbered"))
     return (w.trigger(availableNow=True) if once else w).start()
@@ -225,13 +229,12 @@ def read_firewall_log(spark: SparkSession, out_dir: str) -> DataFrame:
 def packet_minutes(trace: DataFrame, lateness: str | None = None) -> DataFrame:
     """Packets per UTC minute of capture time and protocol.
 
-    ``time`` is decimal seconds since the epoch; other values are left out.
+    ``time`` is decimal seconds since 1970; other values are left out.
     Every late row counts, and the state holds one row per minute and protocol.
     With ``lateness``, rows further behind the newest capture time are left out
     and their state is dropped.
     """
-    seconds = F.when(F.col("time").rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.col("time").try_cast("decimal(38,9)"))
-    ts = trace.select(F.timestamp_seconds(seconds).alias("ts"), "proto").where(F.col("ts").isNotNull())
+    ts = trace.select(F.timestamp_seconds(epoch_second("time")).alias("ts"), "proto").where(F.col("ts").isNotNull())
     ts = ts.withWatermark("ts", lateness) if lateness else ts
     counts = ts.groupBy(F.window("ts", "1 minute"), "proto").agg(F.count(F.lit(1)).alias("packets"))
     return counts.select(F.col("window.start").alias("minute"), "proto", "packets")

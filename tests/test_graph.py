@@ -112,3 +112,10 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
     assert set(got) == set(nodes)
     assert max(abs(got[v] - pr[idx[v]]) / pr[idx[v]] for v in nodes) < 1e-4
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_triangles_do_not_depend_on_how_hubs_are_spread(spark, sf_dir, monkeypatch):
+    und = g.undirected_edges(g.as_edges(spark.read.parquet(f"{sf_dir}/citations.parquet")))
+    whole = g.global_clustering(und).collect()
+    monkeypatch.setattr(g, "EDGES_PER_SALT", 2)
+    assert g.global_clustering(und).collect() == whole

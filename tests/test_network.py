@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.functions.network import epoch_second, floor_to
 from kiln.operators import network as net
 from kiln.plans import network as plan
 from tests.oracle import assert_matches_sql, assert_rows_equal
@@ -79,3 +80,17 @@ def test_log_fields_splits_on_single_spaces(spark):
     out = net.log_fields(lines, {"time": 0, "conn_id": 1, "src_ip": 2, "dst_ip": 4}, " ", "line").collect()
     assert tuple(out[0]) == ("1.5", "77", "10.0.0.1", "10.0.0.2.80")
     assert tuple(out[1]) == ("short", None, None, None)
+
+
+def test_times_fall_into_the_bucket_that_holds_them(spark):
+    times = ["7199.999999", "7199.99999999999", "7200", "-5.0", "-0.5", "-3600.0", "9" * 23, "1e3", "7200\n", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t string")
+    got = [r.s for r in df.select("i", F.unix_timestamp(floor_to(epoch_second("t"), 3600)).alias("s")).orderBy("i").collect()]
+    assert got == [3600, 3600, 7200, -3600, -3600, -3600, None, None, None, None, None]
+
+
+def test_filters_reach_the_scans(spark, sf_dir, capsys):
+    plan.blocked_by_source(spark, sf_dir).explain("formatted")
+    assert "EqualTo(action,Blocked)" in capsys.readouterr().out
+    plan.top_fanout_hosts(spark, sf_dir).explain("formatted")
+    assert "EqualTo(proto,tcp)" in capsys.readouterr().out

@@ -89,3 +89,19 @@ def test_frequent_hashtags_bounds(spark, sf_dir):
             assert r.hashtag not in got
         if r.hashtag in got:
             assert abs(got[r.hashtag] - r["count"]) <= 0.0005 * total
+
+
+def test_only_one_whole_json_object_is_a_record(spark):
+    # Made-up texts, most of them deliberately malformed.
+    good = ['{"id":5}', ' {"id":7} ', '{"id":"x"}', '{}']
+    bad = ['{"id":5}}', '{"id":5}{"id":6}', "{'id':5}", '{"id":9} x {"a":1}', '{"id":5}] {}', '{"id":5},{"id":6}', '{"id":5},"a":{}', '{"id":NaN}', "", "5", "null"]
+    records = spark.createDataFrame(list(enumerate(good + bad)), "record_id int, json string")
+    assert sorted(r.record_id for r in tw.tweet_fields(records).collect()) == list(range(len(good)))
+    assert sorted(r.json for r in tw.malformed_records(records).collect()) == sorted(bad)
+
+
+def test_fields_of_another_type_are_null_on_their_own(spark):
+    # Made-up record with wrong types.
+    text = '{"id": 1, "retweet_count": "5\\n", "user": {"screen_name": 42, "followers_count": 3}, "entities": {"hashtags": [{"text": "a"}, 7, {"text": "b"}]}}'
+    row = tw.tweet_fields(spark.createDataFrame([(1, text)], "record_id int, json string")).first()
+    assert (row.retweet_count, row.screen_name, row.followers_count, row.hashtags) == (None, None, 3, ["a", None, "b"])

@@ -46,7 +46,7 @@ def test_hand_worked_tokenisations(lines):
 
 def test_numbering_does_not_depend_on_partitioning(spark, lines):
     for parts in (1, 3, 7):
-        out = ops.gapless_row_number(lines.repartition(parts), "line_id", ("book",), out="line_no", parts=parts + 1)
+        out = ops.gapless_row_number(lines.repartition(parts), "line_id", ("book",), out="line_no", block_ids=parts + 1)
         numbered = ops.number_lines(lines.repartition(parts))
         assert sorted(r.line_no for r in out.collect()) == [1, 2, 3, 4]
         assert sorted(r.contents for r in numbered.collect()) == ["1 The cat sat", "2 the  cat\tran.", "3 ", "4 solo"]
@@ -54,7 +54,7 @@ def test_numbering_does_not_depend_on_partitioning(spark, lines):
 
 def test_numbering_spans_many_blocks(spark, sf_dir):
     lines = spark.read.parquet(f"{sf_dir}/book_lines.parquet")
-    out = ops.gapless_row_number(lines, "line_id", ("book",), out="line_no", parts=13)
+    out = ops.gapless_row_number(lines, "line_id", ("book",), out="line_no", block_ids=97)
     bad = out.groupBy("book").agg(F.count("*").alias("c"), F.max("line_no").alias("m"), F.count_distinct("line_no").alias("d"))
     assert bad.where((F.col("c") != F.col("m")) | (F.col("c") != F.col("d"))).count() == 0
 
@@ -98,3 +98,12 @@ def test_sorted_word_count_job_is_globally_ordered(spark, tmp_path, sf_dir):
     keys = [(r["n"], r["word"].encode("utf-8")) for r in rows]
     assert keys == sorted(keys)
     assert len(glob.glob(f"{out}/part-*")) > 1
+
+
+def test_one_very_long_word_is_counted_quickly(spark):
+    import time
+
+    lines = spark.createDataFrame([("x" * 1_000_000 + " end",), ("y" * 1_000_000,)], "text string")
+    start = time.monotonic()
+    assert [r.n for r in ops.bigram_count(lines).collect()] == [1]
+    assert time.monotonic() - start < 30
