@@ -181,7 +181,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return archives.select("path").repartition("path").mapInArrow(run, RECORD)
+    # A stated number of tasks: paths are short, so adaptive execution would hand all archives to one.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path").repartition(tasks, "path").mapInArrow(run, RECORD)
 
 
 def as_records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "url", html_col: str = "html") -> DataFrame:
