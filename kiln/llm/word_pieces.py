@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.repeats import _blocks, _open
-from kiln.session import checkpoint_root
+from kiln.session import checkpoint_root, scratch_path
 from kiln.sources.tables import read_table
 
 SPACE = "▁"
@@ -30,6 +30,8 @@ WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Longer words, which no text in a natural language has, go to the library's own encoder.
 LONGEST_WORD = 32  # must stay below 64, the places a merge has
 BLOCK_BYTES = 16 << 20
+#: Distinct words whose lattices a task builds, few enough to sort in memory.
+TASK_WORDS = 50_000
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
@@ -129,8 +131,13 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
                         out.append([i for w in words for i in known[w]])
                     yield pa.RecordBatch.from_pydict({"doc_id": ids[lo : lo + 500], "ids": pa.array(out, pa.list_(pa.int32()))})
 
-    asked = blocks.mapInArrow(ask, "block bigint, word string").checkpoint()
-    words = encode_words(asked.select("word").distinct(), piece_table(spark, model_file), sp.piece_to_id("<0x00>"))
+    # Columns of short words take far less room in a Parquet table than in a checkpoint.
+    path = scratch_path(spark, "words")
+    blocks.mapInArrow(ask, "block bigint, word string").write.parquet(path)
+    asked = spark.read.schema("block bigint, word string").parquet(path)
+    # A word grows to dozens of edges, so the number of tasks follows the words, not their bytes.
+    tasks = 1 + asked.agg(F.approx_count_distinct("word")).first()[0] // TASK_WORDS
+    words = encode_words(asked.select("word").repartition(tasks, "word").distinct(), piece_table(spark, model_file), sp.piece_to_id("<0x00>"))
     answers = asked.join(words, "word").groupBy("block").agg(F.collect_list(F.struct("word", "ids")).alias("answers"))
     return blocks.join(answers, "block", "left").mapInArrow(answer, "doc_id bigint, ids array<int>")
 
