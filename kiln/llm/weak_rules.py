@@ -4,13 +4,18 @@ Each rule looks at whole-text statistics and votes good, votes bad or abstains.
 Nobody says how far to trust a rule: expectation-maximisation estimates, from
 how the rules agree over the whole corpus, how often each votes either way on
 good and on bad texts, and every text is kept by its posterior probability of
-being good. Documents with the same votes are alike to the model, so it is
+being good. Most bad texts have one defect and look sound to the other rules, so
+every kind of defect is a hidden class of its own: with a single bad class, the
+most common defect would take it over and the others would count as good. Documents with the same votes are alike to the model, so it is
 fitted on the counts of vote patterns, at most ``3 ** len(RULES)`` rows. All of
 it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +35,11 @@ RULES: dict[str, tuple[str, str]] = {
     "repeated_words": ("10 * n_repeat_words > 3 * n_words", "10 * n_repeat_words <= n_words"),
     "variety": ("8 * n_distinct < n_words", "3 * n_distinct >= n_words"),
 }
+#: Rules by the kind of defect they look for. Rules of one kind tend to agree.
+DEFECTS = (("length",), ("word_length",), ("symbols",), ("repeated_lines", "repeated_words", "variety"))
 PRIOR_GOOD = 0.85
+#: Usual shares of bad votes, abstentions and good votes, on texts without and with the rule's kind of defect.
+USUAL_GOOD, USUAL_BAD = (0.01, 0.09, 0.9), (0.8, 0.1, 0.1)
 ROUNDS = 40
 
 
@@ -89,38 +98,52 @@ def votes() -> Column:
     return F.array(*[F.when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0) for bad, good in RULES.values()])
 
 
-def _posterior(pattern: Column, model: Column) -> Column:
-    """Probability that a text with these votes is good, under the model's vote rates."""
-    odds = lambda total, rate, i: total
-    terms = F.zip_with(pattern, model["rates"], lambda v, r: F.log(F.get(r["good"], v + 1)) - F.log(F.get(r["bad"], v + 1)))
-    start = F.log(model["prior"]) - F.log(1 - model["prior"])
-    return F.aggregate(terms, start, lambda total, x: total + x, lambda total: 1 / (1 + F.exp(-total)))
+def _classes(pattern: Column, model: Column) -> Column:
+    """Probabilities that a text with these votes is good or has each kind of defect, under the model's vote rates."""
+    names = list(RULES)
+    ratios = F.zip_with(pattern, model["rates"], lambda v, r: F.get(r["bad"], v + 1) / F.get(r["good"], v + 1))
+
+    def weights(ratio: Column) -> Column:
+        defects = [reduce(mul, [F.get(ratio, F.lit(names.index(rule))) for rule in kind], F.get(model["shares"], F.lit(k))) for k, kind in enumerate(DEFECTS, 1)]
+        return F.array(F.get(model["shares"], F.lit(0)), *defects)
+
+    return _even(_let(ratios, weights))
+
+
+def _even(counts: Column) -> Column:
+    """``counts`` divided by their sum."""
+    return _let(counts, lambda c: _let(F.aggregate(c, F.lit(0.0), lambda s, x: s + x), lambda total: F.transform(c, lambda x: x / total)))
 
 
 def vote_model(patterns: DataFrame) -> DataFrame:
-    """Estimates the share of good texts and each rule's vote rates from ``votes, n`` rows; one row ``model``.
+    """Estimates the shares of good texts and of each defect, and each rule's vote rates, from ``votes, n`` rows; one row ``model``.
 
-    The first guess trusts every rule alike. A half vote added to each count
-    keeps rates above zero, so no rule alone decides.
+    The first guess trusts every rule alike. It also counts as much as all
+    documents together in every later estimate, so a rare defect keeps its class.
     """
-    rules = len(RULES)
-    rate = "struct(array(0.3D, 0.4D, 0.3D) AS good, array(0.5D, 0.3D, 0.2D) AS bad)"
-    first = F.expr(f"struct({PRIOR_GOOD}D AS prior, array_repeat(struct(array(0.05D, 0.25D, 0.7D) AS good, array(0.4D, 0.3D, 0.3D) AS bad), {rules}) AS rates)")
+    usual = lambda shares: F.array(*map(F.lit, shares))
+    share_bad = (1 - PRIOR_GOOD) / len(DEFECTS)
+    shares = usual([PRIOR_GOOD] + [share_bad] * len(DEFECTS))
+    kinds = F.array(*[F.lit(next(k for k, kind in enumerate(DEFECTS, 1) if rule in kind)) for rule in RULES])
+    first = F.struct(shares.alias("shares"), F.array_repeat(F.struct(usual(USUAL_GOOD).alias("good"), usual(USUAL_BAD).alias("bad")), len(RULES)).alias("rates"))
     table = patterns.agg(F.collect_list(F.struct("votes", F.col("n").cast("double").alias("n"))).alias("rows"))
 
     def improve(model: Column, rows: Column) -> Column:
-        judged = F.transform(rows, lambda r: F.struct(r["votes"].alias("votes"), (r["n"] * _posterior(r["votes"], model)).alias("good"), r["n"].alias("n")))
+        judged = F.transform(rows, lambda r: F.struct(r["votes"].alias("votes"), F.transform(_classes(r["votes"], model), lambda p: p * r["n"]).alias("parts"), r["n"].alias("n")))
 
         def fit(js: Column) -> Column:
             add = lambda part: F.aggregate(js, F.lit(0.0), lambda s, r: s + part(r))
-            total, good = add(lambda r: r["n"]), add(lambda r: r["good"])
 
-            def rates(i: Column) -> Column:
-                share = lambda part: F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda v: (0.5 + F.aggregate(js, F.lit(0.0), lambda s, r: s + F.when(F.get(r["votes"], i) == v, part(r)).otherwise(0.0))))
-                even = lambda counts: _let(counts, lambda c: F.transform(c, lambda x: x / (F.get(c, F.lit(0)) + F.get(c, F.lit(1)) + F.get(c, F.lit(2)))))
-                return F.struct(even(share(lambda r: r["good"])).alias("good"), even(share(lambda r: r["n"] - r["good"])).alias("bad"))
+            def estimate(total: Column) -> Column:
+                def rates(kind: Column, i: Column) -> Column:
+                    bad = lambda r: F.get(r["parts"], kind)
+                    share = lambda part, before, weight: _even(F.array(*[weight * before[v + 1] + add(lambda r: F.when(F.get(r["votes"], i) == v, part(r)).otherwise(0.0)) for v in (-1, 0, 1)]))
+                    return F.struct(share(lambda r: r["n"] - bad(r), USUAL_GOOD, total).alias("good"), share(bad, USUAL_BAD, total * share_bad).alias("bad"))
+
+                found = F.transform(shares, lambda before, k: total * before + add(lambda r: F.get(r["parts"], k)))
+                return F.struct(_even(found).alias("shares"), F.transform(kinds, rates).alias("rates"))
 
-            return F.struct(((good + 0.5) / (total + 1)).alias("prior"), F.transform(F.sequence(F.lit(0), F.lit(rules - 1)), rates).alias("rates"))
+            return _let(1 + add(lambda r: r["n"]), estimate)
 
         return _let(judged, fit)
 
@@ -140,7 +163,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_
     facts = text_statistics(docs, id_col, text_col).withColumn("votes", votes()).checkpoint()
     patterns = facts.groupBy("votes").agg(F.count(F.lit(1)).alias("n"))
     # At most one row per combination of votes.
-    quality = patterns.crossJoin(F.broadcast(vote_model(patterns))).select("votes", _posterior(F.col("votes"), F.col("model")).alias("quality"))
+    quality = patterns.crossJoin(F.broadcast(vote_model(patterns))).select("votes", F.get(_classes(F.col("votes"), F.col("model")), F.lit(0)).alias("quality"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return facts.join(F.broadcast(quality), "votes").withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= keep_from))
 
