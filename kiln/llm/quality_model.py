@@ -12,16 +12,17 @@ language have.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from kiln.llm.char_grams import BITS, characters, grams, portions
-from kiln.session import checkpoint_root
+from kiln.session import checkpoint_root, scratch_path
 from kiln.sources.tables import read_table
 
 ORDER = 5
@@ -68,7 +69,7 @@ def _discounts(counts: DataFrame) -> DataFrame:
     """One row with the discounts for n-grams seen once, twice and more often."""
     seen = lambda k: F.count_if(F.col("n") == k).cast("double")
     c = counts.agg(*[seen(k).alias(f"n{k}") for k in (1, 2, 3, 4)])
-    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    y = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
     cut = lambda k: F.coalesce(F.greatest(F.lit(0.1), F.least(F.lit(k - 0.1), k - (k + 1) * y * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")))), F.lit(0.5))
     return c.select(*[cut(k).alias(f"d{k}") for k in (1, 2, 3)])
 
@@ -130,35 +131,44 @@ class GramTable:
 
 
 def log_likelihoods(docs: DataFrame, probabilities: DataFrame, shard_grams: int = SHARD_GRAMS) -> DataFrame:
-    """``doc_id, chars, logp``: each text's length and summed log probability."""
-    checkpoint_root(docs.sparkSession)
+    """``docs`` with each text's length ``chars`` and summed log probability ``logp`` in place of ``text``. Every row is scored by itself, whatever its columns hold."""
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     probabilities = probabilities.checkpoint()
     shards = max(1, -(-probabilities.count() // shard_grams))
+    others = [c for c in docs.columns if c != "text"]
+    if shards > 1:
+        # The shards' sums meet by a row's number, which must be the same in every pass.
+        path = scratch_path(spark, "numbered-texts")
+        docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+        docs = spark.read.parquet(path)
+    docs = docs.select("text", *[c for c in docs.columns if c != "text"])
+    schema = StructType([*docs.schema.fields[1:], StructField("chars", LongType()), StructField("logp", DoubleType())])
 
     def scored(shard: int) -> DataFrame:
         # One shard holds about shard_grams pairs of numbers.
         part = probabilities.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow()
-        table = docs.sparkSession.sparkContext.broadcast(GramTable(part["gram"].to_numpy(), part["logp"].to_numpy()))
+        table = spark.sparkContext.broadcast(GramTable(part["gram"].to_numpy(), part["logp"].to_numpy()))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts, total, size = batch.column(1).to_pylist(), np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+                texts, total, size = batch.column(0).to_pylist(), np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
                 for part in portions(texts):
                     chars, sizes = characters(texts[part], START)
                     code, text = grams(chars, sizes, ORDER)
                     total[part] = np.bincount(text, table.value.get(code), len(sizes))
                     size[part] = sizes - len(START)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(total)], names=["doc_id", "chars", "logp"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(size), pa.array(total)], names=[*batch.schema.names[1:], "chars", "logp"])
 
-        return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, chars bigint, logp double")
+        return docs.mapInArrow(run, schema)
 
     parts = [scored(k) for k in range(shards)]
     if shards == 1:
         return parts[0]
-    return reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(F.max("chars").alias("chars"), F.sum("logp").alias("logp"))
+    return reduce(DataFrame.unionByName, parts).groupBy("_row", *others, "chars").agg(F.sum("logp").alias("logp")).drop("_row")
 
 
-def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, carried: Sequence[str] = ()) -> DataFrame:
     """Perplexity and verdict of every document: ``doc_id, lang, perplexity, threshold, kept``.
 
     Trusted are the documents whose ``labels`` row has quality 1. The model
@@ -166,18 +176,20 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> Dat
     thresholds. A language
     without trusted documents gets the threshold of all of them, and nothing is
     rejected where there are none at all. Null and empty texts have no
-    perplexity and are kept: the model says nothing about them. Ids are unique.
+    perplexity and are kept: the model says nothing about them. Every row is
+    judged by its own text and gives one row, also where its id is null or
+    repeated; columns named in ``carried`` come along.
     """
     trusted = labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(True).alias("trusted")).distinct()
     if trusted.count() <= SMALL_LABELS:
         trusted = F.broadcast(trusted)
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang")
-    marked = rows.join(trusted, "doc_id", "left").withColumn("held_out", F.col("trusted") & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0))
-    marked = marked.withColumn("trusted", F.coalesce(F.col("trusted") & ~F.col("held_out"), F.lit(False)))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang", *carried)
+    held_out = F.col("trusted") & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
+    marked = rows.join(trusted, "doc_id", "left").withColumn("trusted", F.coalesce(F.col("trusted") & ~held_out, F.lit(False)))
     checkpoint_root(docs.sparkSession)
     # Every order of the model reads the counts, the only step that reads all texts.
     found = log_likelihoods(rows, gram_probabilities(gram_counts(marked).checkpoint()))
-    facts = found.join(marked.select("doc_id", "lang", "held_out"), "doc_id").checkpoint()
+    facts = found.join(trusted, "doc_id", "left").withColumn("held_out", held_out).checkpoint()
     usual = facts.agg(F.try_divide(F.sum("logp"), F.sum("chars")).alias("usual"))
     steady = F.exp(-(F.col("logp") + STEADY_CHARS * F.col("usual")) / (F.col("chars") + STEADY_CHARS))
     facts = facts.crossJoin(F.broadcast(usual)).withColumn("perplexity", F.when(F.col("chars") > 0, steady))
@@ -186,7 +198,7 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> Dat
     overall = limit(facts.groupBy()).withColumnRenamed("own", "overall")
     held = facts.join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left").crossJoin(F.broadcast(overall))
     threshold = MARGIN * F.coalesce("own", "overall")
-    return held.select("doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("kept"))
+    return held.select("doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("kept"), *carried)
 
 
 def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
