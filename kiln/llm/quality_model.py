@@ -173,9 +173,10 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, carrie
 
     Trusted are the documents whose ``labels`` row has quality 1. The model
     learns from four fifths of them; the others, which it has not seen, set the
-    thresholds. A language
-    without trusted documents gets the threshold of all of them, and nothing is
-    rejected where there are none at all. Null and empty texts have no
+    thresholds. The model finds all texts of a language that it never saw
+    unlikely, so a language without held-out documents is measured by itself:
+    its threshold is as many times the median of its documents as the threshold
+    of all held-out ones is of theirs. Nothing is rejected where there are none at all. Null and empty texts have no
     perplexity and are kept: the model says nothing about them. Every row is
     judged by its own text and gives one row, also where its id is null or
     repeated; columns named in ``carried`` come along.
@@ -193,11 +194,12 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, carrie
     usual = facts.agg(F.try_divide(F.sum("logp"), F.sum("chars")).alias("usual"))
     steady = F.exp(-(F.col("logp") + STEADY_CHARS * F.col("usual")) / (F.col("chars") + STEADY_CHARS))
     facts = facts.crossJoin(F.broadcast(usual)).withColumn("perplexity", F.when(F.col("chars") > 0, steady))
-    limit = lambda df: df.agg(F.percentile_approx(F.when(F.col("held_out"), F.col("perplexity")), F.lit(quantile), F.lit(10_000)).alias("own"))
-    by_lang = limit(facts.groupBy("lang")).withColumnRenamed("lang", "of")
-    overall = limit(facts.groupBy()).withColumnRenamed("own", "overall")
+    quantiles = lambda value, at: F.percentile_approx(value, F.lit(at), F.lit(10_000))
+    held_out = F.when(F.col("held_out"), F.col("perplexity"))
+    by_lang = facts.groupBy(F.col("lang").alias("of")).agg(quantiles(held_out, quantile).alias("own"), quantiles(F.col("perplexity"), 0.5).alias("middle"))
+    overall = facts.agg(F.try_divide(quantiles(held_out, quantile), quantiles(held_out, 0.5)).alias("times"))
     held = facts.join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left").crossJoin(F.broadcast(overall))
-    threshold = MARGIN * F.coalesce("own", "overall")
+    threshold = MARGIN * F.coalesce(F.col("own"), F.col("times") * F.col("middle"))
     return held.select("doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("kept"), *carried)
 
 
