@@ -19,6 +19,7 @@ third of all documents share reaches a bucket once per block.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -276,7 +277,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     """Removes from every text the bytes of each ``length``-byte string that also starts in a document with a smaller id.
 
     One row per document: ``doc_id, n_bytes, spans`` (the maximal removed runs as
-    byte offsets ``start, end``) and ``kept``, the remaining bytes. Strings are
+    byte offsets ``start, end``), ``kept``, the remaining bytes, and ``text_sha256``,
+    which tells texts with equal or no ids apart. Strings are
     compared as UTF-8 bytes of the input and never cross documents; overlaps
     count. A null text is empty, texts shorter than ``length`` stay whole, rows
     with equal ids never remove each other's text, and a null id counts as the
@@ -324,7 +326,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         block.shared(row["answers"] or [], cuts)
         gone = block.covered(row["held"] or [], cuts)
         for lo in range(0, len(block.ids), 1000):
-            ids, spans, kept, sizes = block.ids[lo : lo + 1000].tolist(), [], [], []
+            ids, spans, kept, sizes, digests = block.ids[lo : lo + 1000].tolist(), [], [], [], []
             for k in range(lo, lo + len(ids)):
                 a, b = (int(block.ends[k - 1]) if k else 0), int(block.ends[k])
                 mask, text = gone[a:b], block.text[a:b]
@@ -332,15 +334,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 spans.append([{"start": s, "end": e} for s, e in zip(turns[::2], turns[1::2])])
                 kept.append((text[~mask] if turns else text).tobytes())
                 sizes.append(b - a)
-            yield {"doc_id": [None if i == none else i for i in ids], "n_bytes": sizes, "spans": spans, "kept": kept}
+                digests.append(hashlib.sha256(text.tobytes()).digest())
+            yield {"doc_id": [None if i == none else i for i in ids], "n_bytes": sizes, "spans": spans, "kept": kept, "text_sha256": digests}
 
     parcel = "bucket int, block bigint, load binary"
     shared = _answers(blocks.mapInArrow(_each_row(ask, PARCEL), parcel), _shared_anchors).checkpoint()
     known = blocks.join(shared, "block", "left")
     held = _answers(known.mapInArrow(_each_row(send, PARCEL), parcel), _smallest_holders(length)).withColumnRenamed("answers", "held")
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", span), ("kept", pa.binary())])
-    return known.join(held, "block", "left").mapInArrow(_each_row(finish, result), "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
+    result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", span), ("kept", pa.binary()), ("text_sha256", pa.binary())])
+    return known.join(held, "block", "left").mapInArrow(_each_row(finish, result), "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary, text_sha256 binary")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,30 +92,31 @@ def secrets_by_path(versions: DataFrame, ledger: DataFrame | None = None, id_col
     return manifest.join(held, "blob", "left").select(id_col, "blob", F.coalesce("findings", none).alias("findings")), known
 
 
-def redact(docs: DataFrame, mark: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the secret part of every finding replaced by ``mark``; overlapping findings get one mark. A null text stays null."""
+def redact(docs: DataFrame, mark: str = "[secret]", text_col: str = "text") -> DataFrame:
+    """``docs`` with the secret part of every finding replaced by ``mark``; overlapping findings get one mark. A null text stays null.
+
+    Every row's own text is scanned where it lies, so ids don't matter and no text is moved.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.names.index(text_col)
             texts = batch.column(at).to_pylist()
-            for k, found in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+            for k, text in enumerate(texts):
+                found = find_secrets(text or "")
                 if not found:
                     continue
-                text, out, done = texts[k], [], 0
+                out, done = [], 0
                 for a, b in sorted((f["secret_start"], f["secret_end"]) for f in found):
                     if a >= done:
                         out += [text[done:a], mark]
                     done = max(done, b)
                 texts[k] = "".join(out) + text[done:]
-            columns = batch.columns[:-1]
+            columns = batch.columns
             columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    found, _ = secrets_by_path(docs, None, id_col, text_col)
-    found = found.where(F.size("findings") > 0).select(F.col(id_col).alias("_id"), F.col("findings").alias("_findings")).dropDuplicates(["_id"])
-    joined = docs.join(found, docs[id_col] == found["_id"], "left").drop("_id")
-    return joined.mapInArrow(cut, docs.schema)
+    return docs.mapInArrow(cut, docs.schema)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
