@@ -5,6 +5,8 @@ turns a unit vector, and the nearest signed axis is its cell. Every vector is
 filed in one cell per table; a query looks into the few cells nearest to it in
 each table, and every vector found there is ranked by its exact distance
 (Andoni et al., "Practical and Optimal LSH for Angular Distance", NIPS 2015).
+In small tables, and where its cells hold too few vectors, a query is compared
+with all vectors, a block at a time.
 
 Equal vectors are filed once with their smallest ids, since no query can return
 more of them, and equal queries are searched once, so copies cost nothing.
@@ -19,11 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.session import checkpoint_root
 from kiln.sources.tables import read_table
 
 TABLES, PROBES = 10, 8
 #: Vectors that one task compares with the queries of a cell, on average.
 CELL_VECTORS = 8192
+#: Vectors up to which comparing all of them costs no more than filing them.
+SMALL_TABLE = 1 << 16
 SEED = 7
 
 
@@ -114,13 +119,22 @@ def _smallest_ids(k: int):
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+def _with_all(points: DataFrame, asked: DataFrame, blocks: int) -> DataFrame:
+    """Rows like those of ``_file`` that bring each query together with every vector of its length, in ``blocks`` parts."""
+    row = lambda part, query: [F.size("vector").alias("size"), F.lit(-1).cast("bigint").alias("cell"), part.alias("part"), F.lit(query).alias("query"), "ids", "vector"]
+    sizes = asked.select(F.size("vector").alias("size")).distinct()
+    dealt = points.select(*row(F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int"), False)).join(F.broadcast(sizes), "size", "left_semi")
+    return dealt.unionByName(asked.select(*row(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), True)))
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = TABLES, probes: int = PROBES, small_table: int = SMALL_TABLE) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for every row of ``queries``, other than itself.
 
     Both have columns ``vec_id`` and ``vector``. Result: ``query_id, rank`` from
     1, ``vec_id`` and ``score``, the Euclidean distance; ties go to the smaller
     id. Vectors that are null, empty, zero or hold a null or non-finite component take
     no part, and only vectors of equal length are compared. Repeated ids count once.
+    A query has fewer than ``k`` rows only where there are no more vectors of its length.
     """
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     usable = F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda v: v != 0)
@@ -129,13 +143,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = T
     distinct = distinct.groupBy("vector").agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids")).select("ids", "vector")
     asked = queries.where(usable).select("vec_id", "vector").dropDuplicates(["vec_id"])
     first = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
-    parts = max(1, -(-points.count() // (CELL_VECTORS * 64)))
+    n_points = points.count()
+    parts = max(1, -(-n_points // (CELL_VECTORS * 64)))
+    blocks = max(1, -(-n_points // CELL_VECTORS))
     schema = f"size int, cell bigint, part int, query boolean, ids array<bigint>, vector {dict(vectors.dtypes)['vector']}"
-    filed = distinct.mapInArrow(_file(1, tables, parts, False), schema)
-    probed = first.select(F.array("query").alias("ids"), "vector").mapInArrow(_file(probes, tables, parts, True), schema)
-    found = filed.unionByName(probed).groupBy("size", "cell", "part").applyInArrow(_rank(k + 1), "query bigint, vec_id bigint, score double")
     order = Window.partitionBy("query").orderBy("score", "vec_id")
-    best = found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place")
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("size", "cell", "part").applyInArrow(_rank(k + 1), "query bigint, vec_id bigint, score double")
+        return found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place")
+
+    wanted = first.select(F.array("query").alias("ids"), "vector")
+    if n_points <= small_table:
+        best = ranked(_with_all(distinct, wanted, blocks))
+    else:
+        checkpoint_root(vectors.sparkSession)
+        filed = distinct.mapInArrow(_file(1, tables, parts, False), schema)
+        best = ranked(filed.unionByName(wanted.mapInArrow(_file(probes, tables, parts, True), schema))).checkpoint()
+        full = best.groupBy("query").count().where(F.col("count") > k).select("query")
+        short = first.join(full, "query", "left_anti").select(F.array("query").alias("ids"), "vector").checkpoint()
+        if not short.isEmpty():
+            best = best.join(full, "query", "left_semi").unionByName(ranked(_with_all(distinct, short, blocks)))
     own = asked.join(first, "vector").select(F.col("vec_id").alias("query_id"), "query")
     others = own.join(best, "query").where(F.col("vec_id") != F.col("query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
