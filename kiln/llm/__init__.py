@@ -12,5 +12,8 @@ DataFrames, and its table-level query of ``(spark, tables_dir)``:
     neighbors       approximate nearest neighbours by cross-polytope hashing
     word_pieces     subword encoding and decoding as joins against the piece table
     weak_rules      quality rules combined by estimated accuracy
+    merkle          a manifest that proves of every row that it belongs and is unchanged
+    prefix_trie     openings that conversations share, and the words these save
+    page_text       main text of web pages, by the distribution of text over their lines
     toxicity        character n-gram classifier scaled by naive Bayes log-count ratios
 """
