@@ -139,7 +139,7 @@ def extract(pages: DataFrame, html: str = "html") -> DataFrame:
             texts = [main_text(h.as_py()) for h in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=["page", "text", "n_chars"])
 
-    schema = rows.select("page").schema.add("text", "string").add("n_chars", "bigint")
+    schema = rows.select("page").schema.add("text", "string").add("n_chars", "long")
     return rows.mapInArrow(run, schema).select("page.*", "text", "n_chars")
 
 
