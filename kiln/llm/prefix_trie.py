@@ -29,7 +29,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 IDS_PER_PIECE = 4096
 
 STEPS = "conv_id bigint, depth bigint, node binary, parent binary, words bigint, last boolean"
-TOTALS = "node binary, parent binary, conv_id bigint, depth bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint"
+TOTALS = "node binary, parent binary, conv_id bigint, depth bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint, top boolean"
 
 
 class SpillingQueue:
@@ -132,7 +132,7 @@ def _fold(nodes: DataFrame, folder: str, queue_limit: int) -> DataFrame:
                     queue.push(1 - depth, parent, 1, ends, total)
             own = [batch.column(c) for c in ("node", "parent", "conv_id", "depth", "n_convs")]
             totals = [pa.array(c, pa.int64()) for c in (children, leaves, saved)]
-            yield pa.RecordBatch.from_arrays(own + totals, names=[c.split()[0] for c in TOTALS.split(", ")])
+            yield pa.RecordBatch.from_arrays([*own, *totals, batch.column("top")], names=[c.split()[0] for c in TOTALS.split(", ")])
         queue.close()
 
     return nodes.sortWithinPartitions(F.col("depth").desc(), "node").mapInArrow(run, TOTALS)
@@ -204,15 +204,15 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, queue_
     sharded = light.join(shard, "conv_id").select("*", *none, (F.col("node") == F.col("shard")).alias("top")).repartition("shard")
     below = stored(_fold(sharded, os.path.join(work, "queues"), queue_limit), "below")
 
-    passed = below.join(above, "parent", "left_semi").groupBy(F.col("parent").alias("_to")).agg(
+    passed = below.where("top").groupBy(F.col("parent").alias("_to")).agg(
         F.count(F.lit(1)).alias("children"), F.sum("n_leaves").alias("leaves"), F.sum("saved_tokens").alias("saved"))
     received = [F.coalesce(c, F.lit(0)).alias(c) for c in ("children", "leaves", "saved")]
     upper = heavy.join(passed, F.col("node") == F.col("_to"), "left").select(*nodes.columns, *received, (F.col("depth") == 0).alias("top"))
     upper = _fold(upper.repartition(1), os.path.join(work, "queues"), queue_limit)
 
     # A light parent has few children; the heavy ones, which may have very many, are a small table.
-    under_light = below.join(light.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")), "parent")
-    under_heavy = below.join(above, "parent").unionByName(upper.join(above, "parent", "left"))
+    under_light = below.where(~F.col("top")).join(light.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")), "parent")
+    under_heavy = below.where("top").unionByName(upper).join(above, "parent", "left")
     out = under_light.unionByName(under_heavy).join(_ends(steps), "node", "left")
     ends = F.coalesce("ends_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("ends_sha256")
     return out.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", ends)
