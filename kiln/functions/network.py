@@ -43,3 +43,15 @@ def epoch_second(c: str | Column) -> Column:
 def floor_to(second: Column, width_seconds: int) -> Column:
     """The UTC timestamp starting the ``width_seconds`` bucket that holds a whole second."""
     return F.timestamp_seconds(second - F.pmod(second, F.lit(width_seconds)))
+
+
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds since 1970, rounded down, of a text time in decimal seconds; null where ``epoch_second`` is."""
+    col = F.col(c) if isinstance(c, str) else c
+    fraction = F.regexp_extract(col, r"[.]([0-9]+)\z", 1)
+    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("bigint")
+    beyond = F.substring(fraction, 7, 1 << 30).rlike("[1-9]").cast("int")
+    second = epoch_second(col)
+    # Below zero the fraction counts backwards from the next whole second.
+    below = col.startswith("-") & ((micros + beyond) > 0)
+    return second * 1_000_000 + F.when(below, 1_000_000 - micros - beyond).otherwise(micros)

@@ -8,10 +8,12 @@ Catalyst pushes them into the verdict scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.functions.network import epoch_second, floor_to, full_match, strip_last_part
+from kiln.functions.network import epoch_micros, epoch_second, floor_to, full_match, last_part, strip_last_part
 from kiln.operators.ranking import top_k
 
 BLOCKED = "Blocked"
@@ -121,6 +123,17 @@ def conflicting_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def blocked_share_by_port(trace: DataFrame, verdicts: DataFrame, action: str = BLOCKED) -> DataFrame:
+    """Per destination port (the fifth part of ``a.b.c.d.port``, 0 to 65535): logged connections, blocked ones and their share.
+
+    Both sides are counted per connection before the join, as in ``source_counts``.
+    """
+    port = F.when(F.col("dst_ip").rlike(r"\A[^.]*[.][^.]*[.][^.]*[.][^.]*[.][0-9]+\z"), last_part("dst_ip").try_cast("int"))
+    by_port = trace.select("conn_id", port.alias("src_ip")).where(F.col("src_ip").between(0, 65535))
+    counts = source_counts(by_port, verdicts, action).select(F.col("src_ip").alias("port"), "connections", "blocked")
+    return counts.withColumn("blocked_share", F.col("blocked") / F.col("connections"))
+
+
 def blocked_destinations(log: DataFrame, action: str = BLOCKED) -> DataFrame:
     """Per destination (port kept): blocked rows and distinct blocked sources."""
     return (
@@ -146,14 +159,14 @@ def hourly_blocked_connections(log: DataFrame, action: str = BLOCKED) -> DataFra
     )
 
 
-def tcp_destinations(trace: DataFrame, proto: str = "tcp") -> DataFrame:
-    """Distinct (src_host, dst_ip) pairs of rows whose protocol matches ``proto`` exactly.
+def tcp_destinations(trace: DataFrame, proto: str = "tcp", keep: Sequence[str] = ()) -> DataFrame:
+    """The source host and destination of each row whose protocol matches ``proto`` exactly.
 
     The source loses its port; the destination keeps it.
     """
     return (
         trace.where(F.col("proto") == proto if proto.isalnum() else full_match("proto", proto))
-        .select(strip_last_part("src_ip").alias("src_host"), "dst_ip")
+        .select(*keep, strip_last_part("src_ip").alias("src_host"), "dst_ip")
         .where(F.col("src_host").isNotNull() & F.col("dst_ip").isNotNull())
     )
 
@@ -191,10 +204,26 @@ def host_fanout_and_blocks(trace: DataFrame, conn_trace: DataFrame, verdicts: Da
     Both sides are already aggregated; a union and a sum replace a full outer join.
     """
     fan = distinct_destinations(trace).select(F.col("src_host").alias("host"), F.col("n").alias("fanout"), F.lit(0).cast("bigint").alias("blocked"))
-    blk = (
-        blocked_connections(firewall_log(conn_trace, verdicts))
-        .groupBy(F.col("src_ip").alias("host"))
-        .agg(F.count(F.lit(1)).alias("blocked"))
-        .select("host", F.lit(0).cast("bigint").alias("fanout"), "blocked")
-    )
+    counts = source_counts(conn_trace, verdicts.where(F.col("action") == BLOCKED))
+    blk = counts.select(F.col("src_ip").alias("host"), F.lit(0).cast("bigint").alias("fanout"), "blocked")
     return fan.unionByName(blk).groupBy("host").agg(F.sum("fanout").alias("fanout"), F.sum("blocked").alias("blocked"))
+
+
+def first_blocks(conn_trace: DataFrame, verdicts: DataFrame, action: str = BLOCKED) -> DataFrame:
+    """Per endpoints (src_ip, dst_ip, proto) of blocked connections: ``blocked_at``, microseconds since 1970 of the first."""
+    blocked = verdicts.where(F.col("action") == action).select(F.col("conn_id").cast("bigint").alias("conn_id"))
+    trace = conn_trace.select(F.col("conn_id").cast("bigint").alias("conn_id"), "src_ip", "dst_ip", "proto", epoch_micros("time").alias("at"))
+    hits = trace.where(F.col("at").isNotNull()).join(blocked, "conn_id", "left_semi")
+    return hits.groupBy("src_ip", "dst_ip", "proto").agg(F.min("at").alias("blocked_at"))
+
+
+def traffic_past_blocks(packets: DataFrame, conn_trace: DataFrame, verdicts: DataFrame, action: str = BLOCKED) -> DataFrame:
+    """Blocked endpoints between which packets were still captured after the first block, with their number and latest time.
+
+    Each pair of endpoints has one first block, so the join gives a packet at most
+    once, however many blocked connections the pair has.
+    """
+    sent = packets.select(strip_last_part("src_ip").alias("src_ip"), "dst_ip", "proto", epoch_micros("time").alias("at"))
+    late = sent.join(first_blocks(conn_trace, verdicts, action), ["src_ip", "dst_ip", "proto"]).where(F.col("at") > F.col("blocked_at"))
+    found = late.groupBy("src_ip", "dst_ip", "proto", "blocked_at").agg(F.count(F.lit(1)).alias("packets"), F.max("at").alias("last"))
+    return found.select("src_ip", "dst_ip", "proto", F.timestamp_micros("blocked_at").alias("first_blocked"), "packets", F.timestamp_micros("last").alias("last_packet"))

@@ -179,6 +179,16 @@ def host_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 4) ->
                    read_table(spark, tables_dir, "block_verdicts"), k=k)
 
 
+def traffic_past_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked connections between whose endpoints packets were still captured after the block."""
+    return net.traffic_past_blocks(*[read_table(spark, tables_dir, t) for t in ("net_trace", "conn_trace", "block_verdicts")])
+
+
+def blocked_share_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per destination port: logged connections, blocked ones and their share."""
+    return net.blocked_share_by_port(read_table(spark, tables_dir, "conn_trace"), read_table(spark, tables_dir, "block_verdicts"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 FIREWALL_LOG_SQL = """
@@ -249,3 +259,25 @@ HOST_FANOUT_AND_BLOCKS_SQL = f"""
 SELECT coalesce(f.src_host, b.src_ip) AS host, coalesce(f.n, 0) AS fanout, coalesce(b.n, 0) AS blocked
 FROM ({DISTINCT_DESTINATIONS_SQL}) f FULL OUTER JOIN ({BLOCKED_BY_SOURCE_SQL}) b ON f.src_host = b.src_ip
 """
+
+_MICROS = "CAST(floor(CAST(time AS DECIMAL(38, 9)) * 1000000) AS BIGINT)"
+
+TRAFFIC_PAST_BLOCKS_SQL = f"""
+WITH blocked AS (
+    SELECT src_ip, dst_ip, proto, min({_MICROS}) AS at
+    FROM conn_trace WHERE conn_id IN (SELECT conn_id FROM block_verdicts WHERE action = 'Blocked')
+      AND regexp_full_match(time, '-?[0-9]+([.][0-9]+)?')
+    GROUP BY ALL
+), packets AS (
+    SELECT regexp_extract(src_ip, '^(.*)[.]', 1) AS src_ip, dst_ip, proto, {_MICROS} AS at
+    FROM net_trace WHERE strpos(src_ip, '.') > 0 AND regexp_full_match(time, '-?[0-9]+([.][0-9]+)?')
+)
+SELECT b.src_ip, b.dst_ip, b.proto, make_timestamp(b.at) AS first_blocked, count(*) AS packets, make_timestamp(max(p.at)) AS last_packet
+FROM blocked b JOIN packets p USING (src_ip, dst_ip, proto) WHERE p.at > b.at GROUP BY b.src_ip, b.dst_ip, b.proto, b.at
+"""
+
+BLOCKED_SHARE_BY_PORT_SQL = f"""
+SELECT CAST(regexp_extract(dst_ip, '([0-9]+)$', 1) AS INT) AS port, count(*) AS connections,
+       count(*) FILTER (WHERE action = 'Blocked') AS blocked, count(*) FILTER (WHERE action = 'Blocked') / count(*) AS blocked_share
+FROM ({FIREWALL_LOG_SQL}) WHERE regexp_full_match(dst_ip, '([^.]*[.]){{4}}[0-9]{{1,5}}') GROUP BY 1
+"""

@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from kiln.functions.network import epoch_second
+from kiln.functions.network import epoch_second, floor_to
 from kiln.functions.tokens import BLANKS, split_words
 from kiln.functions.tweets import tweet_fields
-from kiln.operators.network import BLOCKED, blocked_connections, firewall_log
+from kiln.operators.network import BLOCKED, blocked_connections, firewall_log, tcp_destinations
 from kiln.operators.purchases import DEFAULT_TIERS, customer_totals, tiered_discount
 from kiln.operators.social import hashtag_scores
 from kiln.operators.text import gapless_row_number, word_count
-from kiln.streaming.sinks import read_changelog, start_changelog, start_files, start_snapshot
+from kiln.streaming.sinks import CarriedTable, changelog, read_changelog, start_changelog, start_files, start_snapshot
 
 # Keywords counted by default.
 KEYWORDS = ("history", "adventure")
 
+COUNTS_SCHEMA = "keyword string, n bigint"
 NUMBERED_SCHEMA = "line_id bigint, book string, line_no bigint, contents string"
 
 
@@ -49,36 +50,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------- line numbering
 
 
-def _number_batch(out_dir: str, order_by: str, group: Sequence[str], text: str):
+def _reading_once(work):
+    """foreachBatch body that reads a micro-batch once for everything that ``work`` does with it."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            # Filled before use: stages that start side by side would each read the source.
+            batch.count()
+            work(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
+def _number_batch(spark: SparkSession, out_dir: str, order_by: str, groups: DataFrame):
     """foreachBatch body: numbers one micro-batch, continuing each group's count.
 
-    The running count per group is a small table written per batch next to
-    the output (``state/batch_id=<n>``), so a replayed batch starts again
-    from the previous batch's counts and rewrites the same rows.
+    The running count per group is carried from batch to batch, so a replayed
+    batch rewrites the same rows.
     """
-    state_dir = os.path.join(out_dir, "state")
-    rows_dir = os.path.join(out_dir, "numbered")
+    group = groups.columns[:-1]
+    text = groups.columns[-1]
+    counts = CarriedTable(os.path.join(out_dir, "state"), groups.select(*group, F.lit(0).cast("bigint").alias("total")).schema)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if order_by not in batch.columns:
             batch = batch.withColumn(order_by, F.monotonically_increasing_id())
-        lines = batch.select(order_by, *group, text).persist()
-        try:
-            if batch_id > 0:
-                prev = spark.read.parquet(f"{state_dir}/batch_id={batch_id - 1}")
-            else:
-                prev = lines.groupBy(*group).agg(F.lit(0).cast("bigint").alias("total")).limit(0)
-            local = gapless_row_number(lines, order_by, group, out="_local")
-            line_no = (F.coalesce(F.col("total"), F.lit(0)) + F.col("_local")).alias("line_no")
-            numbered = local.join(prev, list(group), "left").select(order_by, *group, line_no, text)
-            numbered = numbered.select(order_by, *group, "line_no", F.concat(F.col("line_no").cast("string"), F.lit(" "), F.col(text)).alias("contents"))
-            numbered.write.mode("overwrite").json(f"{rows_dir}/batch_id={batch_id}")
-            added = lines.groupBy(*group).agg(F.count(F.lit(1)).alias("total"))
-            totals = prev.unionByName(added).groupBy(*group).agg(F.sum("total").cast("bigint").alias("total"))
-            totals.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-        finally:
-            lines.unpersist()
+        lines = batch.select(order_by, *group, text)
+        prev = counts.before(spark, batch_id)
+        local = gapless_row_number(lines, order_by, group, out="_local")
+        line_no = (F.coalesce(F.col("total"), F.lit(0)) + F.col("_local")).alias("line_no")
+        numbered = local.join(prev, group, "left").select(order_by, *group, line_no, text)
+        numbered = numbered.select(order_by, *group, "line_no", F.concat(F.col("line_no").cast("string"), F.lit(" "), F.col(text)).alias("contents"))
+        numbered.write.mode("overwrite").json(f"{out_dir}/numbered/batch_id={batch_id}")
+        added = lines.groupBy(*group).agg(F.count(F.lit(1)).alias("total"))
+        counts.write(prev.unionByName(added).groupBy(*group).agg(F.sum("total").cast("bigint").alias("total")), batch_id)
 
     return run
 
@@ -92,7 +100,8 @@ def start_numbered_lines(
     a group must arrive in that order across batches. Without an ``order_by``
     column, as in plain text files, lines keep the order of their files.
     """
-    w = lines.writeStream.foreachBatch(_number_batch(out_dir, order_by, group, text)).option("checkpointLocation", _ck(out_dir, "numbered"))
+    run = _reading_once(_number_batch(lines.sparkSession, out_dir, order_by, lines.select(*group, text)))
+    w = lines.writeStream.foreachBatch(run).option("checkpointLocation", _ck(out_dir, "numbered"))
     return (w.trigger(availableNow=True) if once else w).start()
 
 
@@ -111,46 +120,65 @@ def keyword_counts(lines: DataFrame, keywords: Sequence[str] = KEYWORDS, text: s
 
 def start_keyword_counts(lines: DataFrame, out_dir: str, keywords: Sequence[str] = KEYWORDS, text: str = "text", once: bool = True) -> StreamingQuery:
     """Running keyword counts: each micro-batch reports the counts it changed."""
-    return start_changelog(keyword_counts(lines, keywords, text), os.path.join(out_dir, "keyword_counts"), _ck(out_dir, "keyword_counts"), once=once)
+    return start_changelog(keyword_counts(lines, keywords, text), os.path.join(out_dir, "keyword_counts"), _ck(out_dir, "keyword_counts"), ["keyword"], once=once)
 
 
 def read_keyword_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_changelog(spark, os.path.join(out_dir, "keyword_counts"), ["keyword"])
 
 
-def start_keyword_totals(lines: DataFrame, out_dir: str, keywords: Sequence[str] = KEYWORDS, text: str = "text", once: bool = True) -> StreamingQuery:
-    """Keyword totals rewritten as one snapshot per batch, every keyword present (0 if unseen)."""
-    spark = lines.sparkSession
+def _with_zeros(spark: SparkSession, keywords: Sequence[str]):
+    """Gives every keyword a row in a table of counts."""
     wanted = spark.createDataFrame([(k,) for k in dict.fromkeys(keywords)], "keyword string")
+    return lambda counts: wanted.join(counts, "keyword", "left").select("keyword", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
-    def with_zeros(batch: DataFrame) -> DataFrame:
-        return wanted.join(batch, "keyword", "left").select("keyword", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
+def _start_totals(spark: SparkSession, out_dir: str, keywords: Sequence[str]) -> str:
+    """Zeros for every keyword until the first batch lands; a restart keeps the last snapshot."""
     path = os.path.join(out_dir, "keyword_totals")
     if not _exists(spark, path):
-        # Zeros for every keyword until the first batch lands; a restart keeps the last snapshot.
-        with_zeros(spark.createDataFrame([], "keyword string, n bigint")).write.parquet(path)
-    return start_snapshot(keyword_counts(lines, keywords, text), path, _ck(out_dir, "keyword_totals"), once=once, shape=with_zeros)
+        _with_zeros(spark, keywords)(spark.createDataFrame([], COUNTS_SCHEMA)).write.parquet(path)
+    return path
+
+
+def start_keyword_totals(lines: DataFrame, out_dir: str, keywords: Sequence[str] = KEYWORDS, text: str = "text", once: bool = True) -> StreamingQuery:
+    """Keyword totals rewritten as one snapshot per batch, every keyword present (0 if unseen)."""
+    path = _start_totals(lines.sparkSession, out_dir, keywords)
+    shape = _with_zeros(lines.sparkSession, keywords)
+    return start_snapshot(keyword_counts(lines, keywords, text), path, _ck(out_dir, "keyword_totals"), once=once, shape=shape)
 
 
 def read_keyword_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "keyword_totals"))
 
 
-def start_numbered_cat(
-    lines: DataFrame, out_dir: str, keywords: Sequence[str] = KEYWORDS, once: bool = True
-) -> list[StreamingQuery]:
-    """One line source feeding three branches: numbering, running keyword counts and keyword totals."""
-    return [
-        start_numbered_lines(lines, out_dir, once=once),
-        start_keyword_counts(lines, out_dir, keywords, once=once),
-        start_keyword_totals(lines, out_dir, keywords, once=once),
-    ]
+def start_numbered_cat(lines: DataFrame, out_dir: str, keywords: Sequence[str] = KEYWORDS, once: bool = True) -> list[StreamingQuery]:
+    """Three results from one reading of the lines: numbered lines, running keyword counts and keyword totals.
+
+    Each micro-batch is read once and kept while all three are written. The counts so
+    far, one row per keyword, are carried from batch to batch.
+    """
+    spark = lines.sparkSession
+    number = _number_batch(spark, out_dir, "line_id", lines.select("book", "text"))
+    counts = CarriedTable(os.path.join(out_dir, "keyword_state"), COUNTS_SCHEMA)
+    report = changelog(spark, counts.before(spark, 0).schema, os.path.join(out_dir, "keyword_counts"), ["keyword"])
+    totals, with_zeros = _start_totals(spark, out_dir, keywords), _with_zeros(spark, keywords)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        number(batch, batch_id)
+        added = keyword_counts(batch, keywords)
+        so_far = counts.before(spark, batch_id).unionByName(added).groupBy("keyword").agg(F.sum("n").alias("n"))
+        so_far = counts.write(so_far, batch_id)
+        report(so_far.join(added.select("keyword"), "keyword", "left_semi"), batch_id)
+        with_zeros(so_far).write.mode("overwrite").parquet(totals)
+
+    w = lines.writeStream.foreachBatch(_reading_once(run)).option("checkpointLocation", _ck(out_dir, "numbered_cat"))
+    return [(w.trigger(availableNow=True) if once else w).start()]
 
 
 def start_word_counts(lines: DataFrame, out_dir: str, text: str = "text", once: bool = True) -> StreamingQuery:
     """Running counts of whitespace-delimited words."""
-    return start_changelog(word_count(lines, text), os.path.join(out_dir, "word_counts"), _ck(out_dir, "word_counts"), once=once)
+    return start_changelog(word_count(lines, text), os.path.join(out_dir, "word_counts"), _ck(out_dir, "word_counts"), ["word"], once=once)
 
 
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -163,7 +191,7 @@ def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_hashtag_scores(records: DataFrame, out_dir: str, json: str = "json", once: bool = True) -> StreamingQuery:
     """Running hashtag scores net of retweets over raw tweet records; malformed records skipped."""
     scores = hashtag_scores(tweet_fields(records, json, keep=()))
-    return start_changelog(scores, os.path.join(out_dir, "hashtag_scores"), _ck(out_dir, "hashtag_scores"), once=once)
+    return start_changelog(scores, os.path.join(out_dir, "hashtag_scores"), _ck(out_dir, "hashtag_scores"), ["hashtag"], once=once)
 
 
 def read_hashtag_scores(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -189,7 +217,7 @@ def read_discounts(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_purchase_totals(purchases: DataFrame, out_dir: str, tiers=DEFAULT_TIERS, once: bool = True) -> StreamingQuery:
     """Running per-customer purchase count, purchase total and discount total."""
     totals = customer_totals(tiered_discount(purchases, tiers))
-    return start_changelog(totals, os.path.join(out_dir, "purchase_totals"), _ck(out_dir, "purchase_totals"), once=once)
+    return start_changelog(totals, os.path.join(out_dir, "purchase_totals"), _ck(out_dir, "purchase_totals"), ["customer_id"], once=once)
 
 
 def read_purchase_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -203,7 +231,7 @@ def start_blocked_by_source(trace: DataFrame, verdicts: DataFrame, out_dir: str,
     """Running blocked-connection counts per source: the trace stream joined to a stored verdict table."""
     blocked = blocked_connections(firewall_log(trace, verdicts.where(F.col("action") == action)), action)
     counts = blocked.groupBy("src_ip").agg(F.count(F.lit(1)).alias("n"))
-    return start_changelog(counts, os.path.join(out_dir, "blocked_by_source"), _ck(out_dir, "blocked_by_source"), once=once)
+    return start_changelog(counts, os.path.join(out_dir, "blocked_by_source"), _ck(out_dir, "blocked_by_source"), ["src_ip"], once=once)
 
 
 def read_blocked_by_source(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -241,8 +269,33 @@ def packet_minutes(trace: DataFrame, lateness: str | None = None) -> DataFrame:
 
 
 def start_packet_minutes(trace: DataFrame, out_dir: str, lateness: str | None = None, once: bool = True) -> StreamingQuery:
-    return start_changelog(packet_minutes(trace, lateness), os.path.join(out_dir, "packet_minutes"), _ck(out_dir, "packet_minutes"), once=once)
+    return start_changelog(packet_minutes(trace, lateness), os.path.join(out_dir, "packet_minutes"), _ck(out_dir, "packet_minutes"), ["minute", "proto"], once=once)
 
 
 def read_packet_minutes(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_changelog(spark, os.path.join(out_dir, "packet_minutes"), ["minute", "proto"])
+
+
+def port_scans(trace: DataFrame, limit: int = 10, lateness: str | None = None) -> DataFrame:
+    """Hosts that reached at least ``limit`` distinct TCP destinations within a UTC hour.
+
+    The state holds each destination of a host and hour once, spread over tasks by all
+    three, so a scanning host is no single task's work. Every late row counts in its own
+    hour. With ``lateness``, rows further behind the newest capture time are left out and
+    their state is dropped.
+    """
+    rows = trace.withColumn("hour", floor_to(epoch_second("time"), 3600)).where(F.col("hour").isNotNull())
+    reached = tcp_destinations(rows, keep=["hour"])
+    reached = (reached.withWatermark("hour", lateness) if lateness else reached).dropDuplicates(["hour", "src_host", "dst_ip"])
+    counts = reached.groupBy("hour", "src_host").agg(F.count(F.lit(1)).alias("destinations"))
+    return counts.where(F.col("destinations") >= limit)
+
+
+def start_port_scan_alerts(trace: DataFrame, out_dir: str, limit: int = 10, lateness: str | None = None, once: bool = True) -> StreamingQuery:
+    """Reports a scanning host in the micro-batch in which it reaches the limit, and again whenever its count grows."""
+    alerts = port_scans(trace, limit, lateness)
+    return start_changelog(alerts, os.path.join(out_dir, "port_scans"), _ck(out_dir, "port_scans"), ["hour", "src_host"], once=once)
+
+
+def read_port_scan_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_changelog(spark, os.path.join(out_dir, "port_scans"), ["hour", "src_host"])

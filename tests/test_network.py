@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.functions.network import epoch_second, floor_to
+from kiln.functions.network import epoch_micros, epoch_second, floor_to
 from kiln.operators import network as net
 from kiln.plans import network as plan
 from tests.oracle import assert_matches_sql, assert_rows_equal
@@ -19,6 +19,8 @@ CASES = [
     (plan.distinct_destinations, plan.DISTINCT_DESTINATIONS_SQL, False),
     (plan.top_fanout_hosts, plan.TOP_FANOUT_HOSTS_SQL, True),
     (plan.host_fanout_and_blocks, plan.HOST_FANOUT_AND_BLOCKS_SQL, False),
+    (plan.traffic_past_blocks, plan.TRAFFIC_PAST_BLOCKS_SQL, False),
+    (plan.blocked_share_by_port, plan.BLOCKED_SHARE_BY_PORT_SQL, False),
 ]
 
 
@@ -89,6 +91,25 @@ def test_times_fall_into_the_bucket_that_holds_them(spark):
     assert got == [3600, 3600, 7200, -3600, -3600, -3600, None, None, None, None, None]
 
 
+def test_times_are_exact_to_the_microsecond(spark):
+    times = ["1767225600.123456", "1.5", "0.0000019", "7", "-0.25", "-1.0000001", "-2.000000", "-3", "253402300799.999999", "253402300800", "x"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t string")
+    got = [r.m for r in df.select("i", epoch_micros("t").alias("m")).orderBy("i").collect()]
+    assert got == [1767225600123456, 1500000, 1, 7000000, -250000, -1000001, -2000000, -3000000, 253402300799999999, None, None]
+
+
+def test_packets_count_once_however_often_their_endpoints_are_blocked(spark):
+    conns = [("5.0", i, "10.0.0.1", "10.0.0.2.80", "tcp") for i in range(3)] + [("2.0", 9, "10.0.0.1", "10.0.0.2.80", "tcp"), ("0", 4, "10.0.0.3", "10.0.0.2.80", "tcp")]
+    verdicts = [(0, "Blocked"), (0, "Blocked"), (1, "Blocked"), (2, "Allowed"), (9, "Allowed"), (4, "blocked"), (None, "Blocked")]
+    packets = [(t, "10.0.0.1.9", "10.0.0.2.80", "tcp") for t in ("5.0", "5.000001", "8", "8", "4")] + [("9", "10.0.0.1.9", "10.0.0.2.80", None), ("9", "10.0.0.3.9", "10.0.0.2.80", "tcp")]
+    found = net.traffic_past_blocks(
+        spark.createDataFrame(packets, "time string, src_ip string, dst_ip string, proto string"),
+        spark.createDataFrame(conns, "time string, conn_id bigint, src_ip string, dst_ip string, proto string"),
+        spark.createDataFrame(verdicts, "conn_id bigint, action string"))
+    got = found.select("src_ip", F.unix_micros("first_blocked"), "packets", F.unix_micros("last_packet")).collect()
+    assert [tuple(r) for r in got] == [("10.0.0.1", 5_000_000, 3, 8_000_000)]
+
+
 def test_filters_reach_the_scans(spark, sf_dir, capsys):
     plan.blocked_by_source(spark, sf_dir).explain("formatted")
     assert "EqualTo(action,Blocked)" in capsys.readouterr().out
