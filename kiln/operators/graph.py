@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.operators.ranking import top_k
+from kiln.operators.ranking import top_k, top_n_per_group
 from kiln.session import checkpoint_root
 
 
@@ -195,6 +195,29 @@ def connected_components(nodes: DataFrame, und: DataFrame, max_rounds: int = 200
     return labels.join(e, labels["node"] == e["hi"], "left").select("node", F.coalesce("lo", "node").alias("component"))
 
 
+# Members of one set that one task pairs with all the others.
+MEMBERS_PER_SALT = 1024
+
+
+def members_together(sets: DataFrame, group: str, member: str) -> DataFrame:
+    """For every two members of a common set: ``a < b`` and ``shared``, the number of sets that hold both.
+
+    ``sets`` holds each (group, member) once. A long set is copied to as many tasks as
+    it has runs of members, and each pairs its run with the whole set.
+    """
+    sized = sets.join(sets.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_SALT).alias("_runs")), group)
+    one = sized.select(group, F.col(member).alias("a"), F.pmod(F.xxhash64(member), "_runs").alias("_run"))
+    all_others = sized.select(group, F.col(member).alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_runs") - 1)).alias("_run"))
+    return one.join(all_others, [group, "_run"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def related_patents(edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each patent the k others most often cited together with it: node, place, related, shared."""
+    pairs = members_together(simple_directed(edges), "src", "dst")
+    both = F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("related"), "shared"), F.struct(F.col("b").alias("node"), F.col("a").alias("related"), "shared")))
+    return top_n_per_group(pairs.select(both), "node", k, "shared", "related", "place").select("node", "place", "related", "shared")
+
+
 def giant_component(labels: DataFrame, und: DataFrame) -> DataFrame:
     """One row: the largest component (ties to the smaller id), its nodes, edges and share of all nodes."""
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.ranking import best_per_group, top_k
@@ -78,6 +78,28 @@ def best_growth_per_year(quotes: DataFrame) -> DataFrame:
     return best_per_group(yearly_growth(quotes), "year", "growth", "ticker").select("year", "ticker", "growth")
 
 
+def drawdowns(quotes: DataFrame) -> DataFrame:
+    """Per ticker: the deepest fall of the open from an earlier day to a later one, and the days of its peak and trough.
+
+    Of equal falls the earliest trough counts, with the latest peak before it. A ticker
+    that never fell has drawdown 0 and no days. Rows are first reduced to the highest
+    and lowest open of a day. The highest open so far is found within each year and then
+    across the years' peaks, so a long series is not one task's work.
+    """
+    rows = quotes.where(F.col("date").isNotNull() & (F.col("open") > 0)).select("ticker", "date", F.expr("date DIV 10000").alias("year"), "open")
+    days = rows.groupBy("ticker", "year", "date").agg(F.max(F.struct("open", "date")).alias("high"), F.min("open").alias("low"))
+    peaks = days.groupBy("ticker", "year").agg(F.max("high").alias("high"))
+    earlier_rows = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = peaks.select("ticker", "year", F.max("high").over(earlier_rows(["ticker"], "year")).alias("before_year"))
+    in_year = days.withColumn("in_year", F.max("high").over(earlier_rows(["ticker", "year"], "date")))
+    seen = in_year.join(earlier, ["ticker", "year"]).withColumn("peak", F.greatest("before_year", "in_year"))
+    fall = 1 - F.col("low") / F.col("peak.open")
+    # The smallest of these is the deepest fall, and of equal ones the earliest.
+    deepest = F.min(F.when(fall > 0, F.struct((-fall).alias("f"), F.col("date").alias("trough"), F.col("peak.date").alias("peak")))).alias("d")
+    found = seen.groupBy("ticker").agg(deepest)
+    return found.select("ticker", F.coalesce(-F.col("d.f"), F.lit(0.0)).alias("drawdown"), F.col("d.peak").alias("peak_date"), F.col("d.trough").alias("trough_date"))
+
+
 def growth_percentiles(
     quotes: DataFrame,
     start: int = DEFAULT_START,

@@ -1,4 +1,4 @@
-"""Census jobs over ``tracts``: land area per state, the largest states and per-state totals."""
+"""Census jobs over ``tracts``: land area per state, the largest states, per-state totals and nearby population."""
 
 from __future__ import annotations
 
@@ -30,6 +30,11 @@ def state_area_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.state_area_summary(read_table(spark, tables_dir, "tracts"))
 
 
+def nearby_population(spark: SparkSession, tables_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """How many people live within ``radius_km`` of each tract."""
+    return ops.nearby_population(read_table(spark, tables_dir, "tracts"), radius_km)
+
+
 def largest_states_job(spark: SparkSession, gazetteer_path: str, out_path: str, k: int = 10, overwrite: bool = False) -> None:
     """Reads a tab-separated gazetteer (bad fields null) and writes the top-k states tab-separated."""
     tracts = read_delimited(spark, gazetteer_path, GAZETTEER_SCHEMA, "\t")
@@ -45,3 +50,11 @@ SELECT state, count(*) AS tracts, CAST(sum(pop) AS BIGINT) AS pop, CAST(sum(hu)
        CAST(sum(aland) AS BIGINT) AS aland, CAST(sum(awater) AS BIGINT) AS awater
 FROM tracts GROUP BY state
 """
+
+NEARBY_POPULATION_SQL = """
+WITH t AS (SELECT DISTINCT ON (id) id, pop, radians(CAST(lat AS DOUBLE)) AS lat, radians(CAST(lon AS DOUBLE)) AS lon
+           FROM tracts WHERE lat IS NOT NULL AND lon IS NOT NULL)
+SELECT a.id, count(*) AS tracts, CAST(sum(b.pop) AS BIGINT) AS population FROM t a JOIN t b
+  ON 2 * 6371.0088 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) <= 50
+GROUP BY a.id
+"""

@@ -96,6 +96,11 @@ def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.pagerank(_edges(spark, tables_dir))
 
 
+def related_patents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k patents most often cited together with each patent."""
+    return g.related_patents(_edges(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------- edge-file jobs
 
 
@@ -171,3 +176,10 @@ SELECT deg.n AS node, degree, coalesce(triangles, 0) AS triangles,
        CASE WHEN degree >= 2 THEN 2.0 * coalesce(triangles, 0) / (degree * (degree - 1)) END AS coefficient
 FROM deg LEFT JOIN t USING (n)
 """
+
+RELATED_PATENTS_SQL = f"""
+WITH s AS (SELECT DISTINCT s, d FROM ({_E})),
+     pairs AS (SELECT x.d AS node, y.d AS related, count(*) AS shared FROM s x JOIN s y ON x.s = y.s AND x.d <> y.d GROUP BY ALL)
+SELECT node, CAST(row_number() OVER (PARTITION BY node ORDER BY shared DESC, related) AS INT) AS place, related, shared
+FROM pairs QUALIFY place <= 10
+"""

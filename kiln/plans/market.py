@@ -103,6 +103,11 @@ def discount_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pur.tier_summary(_purchases(spark, tables_dir))
 
 
+def ticker_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker's deepest fall from an earlier day to a later one."""
+    return ops.drawdowns(_quotes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _IN_RANGE = "SELECT * FROM stock_quotes WHERE date IS NOT NULL AND open IS NOT NULL AND date BETWEEN 19900101 AND 20000103"
@@ -158,3 +163,12 @@ FROM (SELECT purchase, CASE WHEN purchase > 1000 THEN 0.05::DOUBLE WHEN purchase
       FROM purchases WHERE purchase IS NOT NULL)
 GROUP BY rate
 """
+
+TICKER_DRAWDOWNS_SQL = """
+WITH d AS (SELECT ticker, date, max(open) AS high, min(open) AS low FROM stock_quotes WHERE date IS NOT NULL AND open > 0 GROUP BY ALL),
+     f AS (SELECT a.ticker, a.date AS peak_date, b.date AS trough_date, 1 - b.low / a.high AS fall
+           FROM d a JOIN d b ON a.ticker = b.ticker AND a.date < b.date AND b.low < a.high)
+SELECT d.ticker, coalesce(max(fall), 0) AS drawdown,
+       max_by(peak_date, (fall, -trough_date, peak_date)) AS peak_date, max_by(trough_date, (fall, -trough_date, peak_date)) AS trough_date
+FROM (SELECT DISTINCT ticker FROM d) d LEFT JOIN f USING (ticker) GROUP BY d.ticker
+"""

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators import search
 from kiln.operators import text as ops
+from kiln.session import scratch_path
 from kiln.sources.tables import read_table
 from kiln.sources.text import read_lines, write_delimited, write_sorted_text
 
@@ -99,6 +101,13 @@ def top_bigram_by_initial_job(spark: SparkSession, input_path: str, output_path:
     write_delimited(winners, output_path, sep="\t", overwrite=overwrite)
 
 
+def book_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored index of all words in all books."""
+    path = scratch_path(spark, "book-index")
+    search.store_index(search.book_index(read_table(spark, tables_dir, "book_lines")), path)
+    return search.read_index(spark, path)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WORDS = r"list_filter(regexp_split_to_array(text, '[ \t\n\r\f]+'), lambda x: x <> '')"
@@ -159,3 +168,12 @@ WITH l AS (SELECT book, {_WORDS} AS w FROM book_lines),
      d AS (SELECT book, count(DISTINCT word) AS distinct_words FROM (SELECT book, unnest(w) AS word FROM l) GROUP BY book)
 SELECT s.book, lines, empty_lines, tokens, coalesce(distinct_words, 0) AS distinct_words FROM s LEFT JOIN d USING (book)
 """
+
+BOOK_SEARCH_INDEX_SQL = f"""
+WITH w AS (SELECT word, book, line_id FROM ({NORMALIZED_TOKENS_SQL}) JOIN book_lines USING (line_id)),
+     i AS (SELECT word, book, count(*) AS occurrences, count(DISTINCT line_id) AS lines, min(line_id) AS first_line_id FROM w GROUP BY ALL),
+     t AS (SELECT book, count(*) AS t FROM w GROUP BY book)
+SELECT word, book, occurrences, lines, first_line_id,
+       occurrences / t * ln((SELECT count(*) FROM t) / count(*) OVER (PARTITION BY word)) AS weight
+FROM i JOIN t USING (book)
+"""

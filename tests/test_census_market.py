@@ -1,8 +1,11 @@
 import json
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.operators import census as cen
 from kiln.operators import market as mk
 from kiln.operators import purchases as pur
 from kiln.plans import census, market
@@ -12,6 +15,8 @@ CASES = [
     (census.state_land_area, census.STATE_LAND_AREA_SQL),
     (census.largest_states, census.LARGEST_STATES_SQL),
     (census.state_area_summary, census.STATE_AREA_SUMMARY_SQL),
+    (census.nearby_population, census.NEARBY_POPULATION_SQL),
+    (market.ticker_drawdowns, market.TICKER_DRAWDOWNS_SQL),
     (market.growth_factors, market.GROWTH_FACTORS_SQL),
     (market.growth_factor_udf, market.GROWTH_FACTORS_SQL),
     (market.top_growth_ticker, market.TOP_GROWTH_TICKER_SQL),
@@ -80,3 +85,32 @@ def test_udf_equals_native_with_other_range(spark, sf_dir):
     udf = market.growth_factor_udf(spark, sf_dir, 19990101, 20010630).collect()
     assert_rows_equal(udf, native)
     assert spark.sql("SELECT growth_factor(d, o) FROM VALUES (19990104, 2.0), (20000103, 3.0) AS t(d, o)").first()[0] == 1.5
+
+
+def test_hand_worked_drawdowns(spark):
+    days = lambda ticker, start, opens: [(ticker, start + i, float(o)) for i, o in enumerate(opens)]
+    rows = days("A", 20200101, [10, 8, 12, 6, 9]) + days("UP", 20200101, [1, 2, 3]) + [("ONE", 20200101, 5.0), ("ONE", 20200101, 1.0), ("NONE", 20200101, 0.0), ("NONE", None, 1.0)]
+    # Peaks of other years, equal falls, and two rows on the day of the trough.
+    rows += [("Y", 20191230, 20.0), ("Y", 20191231, 20.0), ("Y", 20200102, 10.0), ("Y", 20200102, 15.0), ("Y", 20210104, 10.0), ("Y", 20210105, 30.0)]
+    got = mk.drawdowns(spark.createDataFrame(rows, "ticker string, date int, open double")).collect()
+    assert_rows_equal(got, [("A", 0.5, 20200103, 20200104), ("UP", 0.0, None, None), ("ONE", 0.0, None, None), ("Y", 0.5, 20191231, 20200102)])
+
+
+@pytest.mark.parametrize("per_salt", [1024, 3])
+@pytest.mark.parametrize("radius", [50.0, 3000.0])
+def test_nearness_holds_across_the_meridian_and_the_poles(spark, monkeypatch, radius, per_salt):
+    monkeypatch.setattr(cen, "TRACTS_PER_SALT", per_salt)
+    rng = random.Random(2)
+    places = [(0.0, 179.9), (0.0, -179.9), (89.9, 10.0), (89.9, -170.0), (-90.0, 0.0), (45.0, 45.0)]
+    points = [(i, 10 + i, lat + rng.uniform(-0.3, 0.3) * (abs(lat) < 89), lon + rng.uniform(-0.3, 0.3)) for i, (lat, lon) in enumerate(places * 8)]
+
+    def distance(a, b):
+        (p, q), (r, s) = [[math.radians(v) for v in point[2:]] for point in (a, b)]
+        return 6371.0088 * 2 * math.asin(min(1.0, math.sqrt(math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2)))
+
+    want = []
+    for a in points:
+        near = [b[1] for b in points if distance(a, b) <= radius]
+        want.append((a[0], len(near), sum(near)))
+    table = spark.createDataFrame(points + points[:3] + [(99, 1, None, 5.0)], "id bigint, pop bigint, lat double, lon double")
+    assert_rows_equal(cen.nearby_population(table, radius).collect(), want)

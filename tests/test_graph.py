@@ -16,6 +16,7 @@ CASES = [
     (plan.common_neighbors, plan.COMMON_NEIGHBORS_SQL),
     (plan.citation_clustering, plan.CITATION_CLUSTERING_SQL),
     (plan.patent_local_clustering, plan.PATENT_LOCAL_CLUSTERING_SQL),
+    (plan.related_patents, plan.RELATED_PATENTS_SQL),
 ]
 
 
@@ -119,3 +120,10 @@ def test_triangles_do_not_depend_on_how_hubs_are_spread(spark, sf_dir, monkeypat
     whole = g.global_clustering(und).collect()
     monkeypatch.setattr(g, "EDGES_PER_SALT", 2)
     assert g.global_clustering(und).collect() == whole
+
+
+def test_long_citation_lists_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(g, "MEMBERS_PER_SALT", 4)
+    sets = spark.createDataFrame([(s, m) for s, size in ((1, 30), (2, 3), (3, 1)) for m in range(size)], "s int, m int")
+    got = {(r.a, r.b): r.shared for r in g.members_together(sets, "s", "m").collect()}
+    assert got == {(a, b): 2 if b < 3 else 1 for b in range(30) for a in range(b)}

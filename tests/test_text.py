@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.operators import search
 from kiln.operators import text as ops
 from kiln.plans import text as plan
 from tests.oracle import assert_matches_sql, assert_rows_equal
@@ -16,6 +17,7 @@ CASES = [
     (plan.numbered_corpus_lines, plan.NUMBERED_CORPUS_LINES_SQL, False),
     (plan.top_words_per_book, plan.TOP_WORDS_PER_BOOK_SQL, False),
     (plan.book_word_stats, plan.BOOK_WORD_STATS_SQL, False),
+    (plan.book_search_index, plan.BOOK_SEARCH_INDEX_SQL, False),
 ]
 
 
@@ -107,3 +109,14 @@ def test_one_very_long_word_is_counted_quickly(spark):
     start = time.monotonic()
     assert [r.n for r in ops.bigram_count(lines).collect()] == [1]
     assert time.monotonic() - start < 30
+
+
+def test_looking_up_a_word_reads_one_shelf(spark, sf_dir, tmp_path, capsys):
+    path = str(tmp_path / "index")
+    search.store_index(search.book_index(spark.read.parquet(f"{sf_dir}/book_lines.parquet")), path, shelves=8)
+    whole = search.read_index(spark, path)
+    found = search.look_up(spark, path, "History", shelves=8)
+    assert found.count() == whole.where("word = 'history'").count() > 0
+    found.explain("formatted")
+    plan_text = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(shelf" in plan_text and "EqualTo(word,history)" in plan_text
