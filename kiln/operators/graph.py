@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators.ranking import top_k, top_n_per_group
-from kiln.session import checkpoint_root
+from kiln.session import checkpoint_root, scratch_path
 
 
 def as_edges(citations: DataFrame, src: str = "citing", dst: str = "cited") -> DataFrame:
@@ -218,6 +218,77 @@ def related_patents(edges: DataFrame, k: int = 10) -> DataFrame:
     return top_n_per_group(pairs.select(both), "node", k, "shared", "related", "place").select("node", "place", "related", "shared")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Writes a round's result. Unlike a checkpoint, it leaves no filters behind for the planner to pile up round by round."""
+    path = scratch_path(df.sparkSession, "graph-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def modularity(und: DataFrame, labels: DataFrame) -> float:
+    """How far a division (node, community) keeps edges inside, beyond what the degrees alone would give."""
+    both = symmetrize(und).join(labels, "node").join(labels.select(F.col("node").alias("nbr"), F.col("community").alias("other")), "nbr")
+    per = both.groupBy("community").agg(F.count(F.lit(1)).alias("ends"), F.count_if(F.col("community") == F.col("other")).alias("inside"))
+    ends, inside, squares = per.agg(F.sum("ends"), F.sum("inside"), F.sum(F.col("ends").cast("double") ** 2)).first()
+    return inside / ends - squares / ends**2 if ends else 0.0
+
+
+def _move_nodes(links: DataFrame, ends: float, settled: float, max_rounds: int, start: DataFrame | None = None) -> DataFrame:
+    """Moves nodes between communities while modularity gains by it: node, community.
+
+    ``links`` holds weights (node, nbr, w) in both directions, ``ends`` their sum. In each
+    round a random half of the nodes may move at once, so two neighbours seldom swap
+    places. Ends when no more than the share ``settled`` of the nodes moved. Each node
+    starts alone, or in its community in ``start``.
+    """
+    nodes = links.groupBy("node").agg(F.sum("w").alias("k"))
+    state = _stored(nodes.join(start, "node") if start else nodes.withColumn("community", F.col("node")))
+    others = links.where(F.col("node") != F.col("nbr"))
+    for turn in range(max_rounds):
+        near = others.join(state.select(F.col("node").alias("nbr"), "community"), "nbr").groupBy("node", "community").agg(F.sum("w").alias("w"))
+        # Staying is an option too, also for a node without links into its community.
+        options = near.unionByName(state.select("node", "community", F.lit(0.0).alias("w"))).groupBy("node", "community").agg(F.sum("w").alias("w"))
+        total = state.groupBy("community").agg(F.sum("k").alias("total"))
+        own = state.select("node", "k", F.col("community").alias("own"))
+        weighed = options.join(total, "community").join(own, "node")
+        rest = F.col("total") - F.when(F.col("community") == F.col("own"), F.col("k")).otherwise(0.0)
+        gain = F.round(F.col("w") - F.col("k") * rest / ends, 9)
+        best = weighed.groupBy("node", "k", "own").agg(F.max(F.struct(gain.alias("gain"), (F.col("community") == F.col("own")).alias("stays"), (-F.col("community")).alias("to"))).alias("best"))
+        may_move = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
+        moved = _stored(best.select("node", "k", F.when(may_move, -F.col("best.to")).otherwise(F.col("own")).alias("community"), "own"))
+        state = moved.select("node", "k", "community")
+        count, moves = moved.agg(F.count(F.lit(1)), F.count_if(F.col("community") != F.col("own"))).first()
+        if moves <= settled * count:
+            break
+    return state.select("node", "community")
+
+
+def communities(und: DataFrame, settled: float = 0.05, max_rounds: int = 12) -> DataFrame:
+    """Divides a graph into communities of high modularity: node, and the smallest node of its community.
+
+    The method of Blondel et al. ("Fast unfolding of communities in large networks", 2008):
+    nodes move to the neighbouring community that gains most, then each community becomes
+    one node of a smaller graph, until nothing moves. At last single nodes may move
+    between the final communities. Every round is written to the shared folder.
+    """
+    links = edges = _stored(symmetrize(und).withColumn("w", F.lit(1.0)))
+    ends = links.agg(F.sum("w")).first()[0] or 1.0
+    member = links.select("node").distinct().withColumn("community", F.col("node"))
+    while True:
+        step = _move_nodes(links, ends, settled, max_rounds)
+        before, after = step.agg(F.count(F.lit(1)), F.count_distinct("community")).first()
+        if before == after:
+            break
+        to = step.select(F.col("node").alias("community"), F.col("community").alias("next"))
+        member = _stored(member.join(to, "community").select("node", F.col("next").alias("community")))
+        ends_of = [step.select(F.col("node").alias(c), F.col("community").alias(f"{c}_c")) for c in ("node", "nbr")]
+        joined = links.join(ends_of[0], "node").join(ends_of[1], "nbr").groupBy(F.col("node_c").alias("node"), F.col("nbr_c").alias("nbr"))
+        links = _stored(joined.agg(F.sum("w").alias("w")))
+    member = _move_nodes(edges, ends, settled / 5, max_rounds, member)
+    names = member.groupBy("community").agg(F.min("node").alias("name"))
+    return member.join(names, "community").select("node", F.col("name").alias("community"))
+
+
 def giant_component(labels: DataFrame, und: DataFrame) -> DataFrame:
     """One row: the largest component (ties to the smaller id), its nodes, edges and share of all nodes."""
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"))

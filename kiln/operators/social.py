@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.tweets import tweet_weight
-from kiln.operators.ranking import best_per_group, top_k
+from kiln.operators.graph import members_together
+from kiln.operators.ranking import best_per_group, top_k, top_n_per_group
 
 
 def hashtag_occurrences(tweets: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
@@ -137,3 +138,34 @@ def frequent_hashtags(tweets: DataFrame, support: float = 0.001, error: float =
     total = uses.agg(F.count(F.lit(1)).alias("t")).scalar()
     cut = F.lit(support - error / 2) * total
     return per_tag.where(F.col("n") >= cut).select("hashtag", F.col("n").cast("double").alias("n_estimate"))
+
+
+def hashtag_suggestions(tweets: DataFrame, k: int = 10, neighbors: int = 50, popular: int = 50, certainty: float = 3.0) -> DataFrame:
+    """For each named user, the k hashtags they have not used that they most likely would: screen_name, place, hashtag, score.
+
+    Two hashtags belong together when they share more users than chance would give, by
+    more than ``certainty`` standard deviations of such a count (one is added to the
+    variance, since a few shared users of two rare hashtags prove little). A hashtag's score is the share of users
+    who use it, raised by how much it belongs to what the user uses already. So users of
+    unconnected hashtags are shown the most popular ones. Each hashtag recommends its
+    ``neighbors`` closest ones, and everyone may be shown the ``popular`` ones.
+    """
+    uses = tweets.where(F.col("screen_name").isNotNull()).select("screen_name", F.explode("hashtags").alias("hashtag")).where(F.col("hashtag").isNotNull()).distinct()
+    users = uses.select("screen_name").distinct()
+    total = users.agg(F.count(F.lit(1)).cast("double")).scalar()
+    reach = uses.groupBy("hashtag").agg(F.count(F.lit(1)).alias("reach"))
+
+    pairs = members_together(uses, "screen_name", "hashtag").where(F.col("shared") > 1)
+    of = lambda c: reach.select(F.col("hashtag").alias(c), F.col("reach").alias(f"reach_{c}"))
+    chance = F.col("reach_a") * F.col("reach_b") / total
+    close = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("chance", chance).where(F.col("shared") - F.col("chance") > certainty * F.sqrt(F.col("chance") + 1))
+    lift = (F.col("shared") / F.col("chance")).alias("lift")
+    both = F.inline(F.array(F.struct(F.col("a").alias("hashtag"), F.col("b").alias("other"), lift), F.struct(F.col("b").alias("hashtag"), F.col("a").alias("other"), lift)))
+    closest = top_n_per_group(close.select(both), "hashtag", neighbors, "lift", "other").drop("rank")
+
+    near = uses.join(closest, "hashtag").select("screen_name", F.col("other").alias("hashtag"), "lift")
+    best_known = top_k(reach, popular, "reach", "hashtag").agg(F.collect_list("hashtag")).scalar()
+    known = users.select("screen_name", F.explode(best_known).alias("hashtag"), F.lit(0.0).alias("lift"))
+    options = near.unionByName(known).groupBy("screen_name", "hashtag").agg(F.sum("lift").alias("lift")).join(uses, ["screen_name", "hashtag"], "left_anti")
+    scored = options.join(reach, "hashtag").withColumn("score", F.col("reach") / total * (1 + F.col("lift")))
+    return top_n_per_group(scored, "screen_name", k, "score", "hashtag", "place").select("screen_name", "place", "hashtag", "score")

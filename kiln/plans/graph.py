@@ -101,6 +101,11 @@ def related_patents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return g.related_patents(_edges(spark, tables_dir), k)
 
 
+def patent_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community of patents that cite each other to which each patent belongs."""
+    return g.communities(_und(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- edge-file jobs
 
 

@@ -93,6 +93,11 @@ def frequent_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.frequent_hashtags(_tweets(spark, tables_dir))
 
 
+def hashtag_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k hashtags that each user most likely would use but has not yet."""
+    return ops.hashtag_suggestions(_tweets(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------- framed-dump jobs
 
 

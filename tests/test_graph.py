@@ -127,3 +127,51 @@ def test_long_citation_lists_lose_no_pair(spark, monkeypatch):
     sets = spark.createDataFrame([(s, m) for s, size in ((1, 30), (2, 3), (3, 1)) for m in range(size)], "s int, m int")
     got = {(r.a, r.b): r.shared for r in g.members_together(sets, "s", "m").collect()}
     assert got == {(a, b): 2 if b < 3 else 1 for b in range(30) for a in range(b)}
+
+
+def _best_division(edges):
+    """Communities found one node at a time, as a yardstick: no two neighbours move at once."""
+    ends, links = 2 * len(edges), {}
+    for a, b in edges:
+        links.setdefault(a, {})[b] = links.setdefault(b, {})[a] = 1
+    member = {n: n for n in links}
+    while True:
+        weight = {n: sum(w.values()) for n, w in links.items()}
+        own, total, moved = {n: n for n in links}, dict(weight), True
+        while moved:
+            moved = False
+            for n in links:
+                total[own[n]] -= weight[n]
+                near = {own[n]: 0}
+                for other, w in links[n].items():
+                    if other != n:
+                        near[own[other]] = near.get(own[other], 0) + w
+                to = max(near, key=lambda c: (near[c] - weight[n] * total[c] / ends, c == own[n]))
+                moved |= to != own[n]
+                own[n] = to
+                total[to] += weight[n]
+        if len(set(own.values())) == len(links):
+            return member
+        member = {n: own[c] for n, c in member.items()}
+        joined = {}
+        for a, near in links.items():
+            for b, w in near.items():
+                row = joined.setdefault(own[a], {})
+                row[own[b]] = row.get(own[b], 0) + w
+        links = joined
+
+
+def test_communities_are_nearly_as_good_as_one_at_a_time(spark, odd_dir):
+    und = plan._und(spark, odd_dir).cache()
+    found = plan.patent_communities(spark, odd_dir).cache()
+    labels = {r.node: r.community for r in found.collect()}
+    assert len(labels) == found.count() and set(labels) == {n for e in und.collect() for n in e}
+    assert all(c <= n and labels[c] == c for n, c in labels.items())
+    other = spark.createDataFrame(list(_best_division([tuple(e) for e in und.collect()]).items()), "node bigint, community bigint")
+    assert g.modularity(und, found) > 0.9 * g.modularity(und, other) > 0.3
+
+
+def test_separate_groups_are_communities(spark):
+    groups = [(10 * c + i, 10 * c + j) for c in range(4) for i in range(6) for j in range(i)]
+    und = spark.createDataFrame(groups + [(0, 10), (10, 20)], "a bigint, b bigint").select(*[getattr(g.F, f)("a", "b").alias(c) for f, c in (("least", "a"), ("greatest", "b"))])
+    assert {(r.node, r.community) for r in g.communities(und).collect()} == {(10 * c + i, 10 * c) for c in range(4) for i in range(6)}

@@ -105,3 +105,43 @@ def test_fields_of_another_type_are_null_on_their_own(spark):
     text = '{"id": 1, "retweet_count": "5\\n", "user": {"screen_name": 42, "followers_count": 3}, "entities": {"hashtags": [{"text": "a"}, 7, {"text": "b"}]}}'
     row = tw.tweet_fields(spark.createDataFrame([(1, text)], "record_id int, json string")).first()
     assert (row.retweet_count, row.screen_name, row.followers_count, row.hashtags) == (None, None, 3, ["a", None, "b"])
+
+
+def test_suggestions_follow_what_similar_users_like(spark):
+    """Invented users of one of four circles, each with its own hashtags, who all also use some popular ones."""
+    import random
+
+    rng = random.Random(6)
+    held, rows = {}, []
+    for user in range(200):
+        own = rng.sample([f"c{user % 4}t{i}" for i in range(12)], 6)
+        held[f"u{user}"] = own.pop()
+        rows.append((f"u{user}", own + rng.sample([f"everyone{i}" for i in range(15)], 7) + own[:1] + [None]))
+    rows += [(None, ["c0t1"]), ("silent", [])]
+    tweets = spark.createDataFrame(rows, "screen_name string, hashtags array<string>")
+    got = ops.hashtag_suggestions(tweets).collect()
+    used = {(u, t) for u, tags in rows for t in tags}
+    assert not used & {(r.screen_name, r.hashtag) for r in got}
+    assert {(r.screen_name, r.place) for r in got} == {(u, p) for u in held for p in range(1, 11)}
+    reach = {}
+    for _, t in {p for p in used if p[0] and p[1]}:
+        reach[t] = reach.get(t, 0) + 1
+    popular = lambda u: sorted((t for t in reach if (u, t) not in used), key=lambda t: (-reach[t], t))[:10]
+    hits = sum(held[r.screen_name] == r.hashtag for r in got)
+    assert hits > 1.5 * sum(t in popular(u) for u, t in held.items()) and hits > 150
+
+
+def test_suggestions_are_as_good_as_the_most_popular_hashtags(spark, sf_dir):
+    """The given users pick hashtags independently of each other, so nothing can do better there."""
+    uses = plan.hashtag_occurrences(spark, sf_dir).select("record_id", "hashtag").join(plan.tweet_fields(spark, sf_dir).select("record_id", "screen_name"), "record_id")
+    tags = {}
+    for user, tag in sorted({(r.screen_name, r.hashtag) for r in uses.collect() if r.screen_name}):
+        tags.setdefault(user, []).append(tag)
+    held = {u: t[len(u) % len(t)] for u, t in tags.items() if len(t) > 2}
+    kept = {u: [x for x in t if x != held.get(u)] for u, t in tags.items()}
+    got = ops.hashtag_suggestions(spark.createDataFrame(list(kept.items()), "screen_name string, hashtags array<string>")).collect()
+    reach = {}
+    for t in (x for t in kept.values() for x in t):
+        reach[t] = reach.get(t, 0) + 1
+    popular = lambda u: sorted((t for t in reach if t not in kept[u]), key=lambda t: (-reach[t], t))[:10]
+    assert sum(held.get(r.screen_name) == r.hashtag for r in got) >= 0.9 * sum(t in popular(u) for u, t in held.items())
