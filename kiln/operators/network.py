@@ -171,14 +171,18 @@ def tcp_destinations(trace: DataFrame, proto: str = "tcp", keep: Sequence[str] =
     )
 
 
-def distinct_destinations(trace: DataFrame, proto: str = "tcp") -> DataFrame:
-    """Exact number of distinct destinations per source host.
+def distinct_per_key(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key the number ``n`` of its distinct non-null values.
 
-    Spark plans a distinct count as a partial dedup on (host, destination)
-    followed by a count per host, so a scanning host's rows are spread over
-    all tasks rather than gathered in one.
+    Spark plans this as a partial dedup on (key, value) followed by a count per key,
+    so the rows of a hot key are spread over all tasks rather than gathered in one.
     """
-    return tcp_destinations(trace, proto).groupBy("src_host").agg(F.count_distinct("dst_ip").alias("n"))
+    return rows.groupBy(key).agg(F.count_distinct(value).alias("n"))
+
+
+def distinct_destinations(trace: DataFrame, proto: str = "tcp") -> DataFrame:
+    """Exact number of distinct destinations per source host."""
+    return distinct_per_key(tcp_destinations(trace, proto), "src_host", "dst_ip")
 
 
 def approx_distinct_destinations(trace: DataFrame, proto: str = "tcp", log2_registers: int = 14) -> DataFrame:

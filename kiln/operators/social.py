@@ -77,16 +77,16 @@ def top_hashtag_by_user(tweets: DataFrame) -> DataFrame:
 def prolific_user_hashtags(tweets: DataFrame, k: int = 10) -> DataFrame:
     """The favourite hashtag of the k users with the highest status counts ('' if none).
 
-    The k users (k rows, a fixed bound) are broadcast into the tweet scan, so
-    only their tweets are counted.
+    Each tweet is read once: its uses are counted per user and hashtag, and the newest
+    profile is carried along. Tweets without hashtags give a row that counts as no use.
     """
-    statuses = user_statuses(tweets).where(F.col("statuses_count").isNotNull())
-    top = top_k(statuses, k, "statuses_count", "screen_name")
-    mine = tweets.join(F.broadcast(top.select("screen_name")), "screen_name", "left_semi")
-    fav = top_hashtag_by_user(mine).select("screen_name", "hashtag")
-    return top.join(F.broadcast(fav), "screen_name", "left").select(
-        "screen_name", "statuses_count", F.coalesce("hashtag", F.lit("")).alias("hashtag")
-    )
+    status = F.struct(F.col("tweet_id").alias("o"), F.col("statuses_count").isNotNull().alias("present"), F.col("statuses_count").alias("v"))
+    named = tweets.where(F.col("screen_name").isNotNull()).select("screen_name", F.when(F.col("tweet_id").isNotNull(), status).alias("status"), F.posexplode_outer("hashtags").alias("pos", "hashtag"))
+    per_tag = named.groupBy("screen_name", "hashtag").agg(F.max("status").alias("status"), F.count("pos").alias("n"))
+    favourite = F.min(F.when(F.col("n") > 0, F.struct((-F.col("n")).alias("m"), "hashtag"))).alias("best")
+    users = per_tag.groupBy("screen_name").agg(F.max("status").alias("status"), favourite)
+    known = users.select("screen_name", F.col("status.v").alias("statuses_count"), F.coalesce("best.hashtag", F.lit("")).alias("hashtag"))
+    return top_k(known.where(F.col("statuses_count").isNotNull()), k, "statuses_count", "screen_name")
 
 
 def distinct_tweets(tweets: DataFrame) -> DataFrame:

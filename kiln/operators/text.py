@@ -48,8 +48,7 @@ def word_count(lines: DataFrame, text: str = "text") -> DataFrame:
 
 def sorted_word_count(lines: DataFrame, text: str = "text") -> DataFrame:
     """Counts of single-space tokens (empties included), ascending by count then word."""
-    words = lines.select(F.explode(split_spaces(text)).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = space_tokens(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").asc(), F.col("word").asc())
 
 
@@ -68,8 +67,7 @@ def top_bigram_by_initial(lines: DataFrame, text: str = "text") -> DataFrame:
 
 def top_words_per_book(lines: DataFrame, k: int = 10, text: str = "text", book: str = "book") -> DataFrame:
     """The k commonest words of each book, ranked 1..k by count then word."""
-    words = lines.select(book, F.explode(split_words(text)).alias("word"))
-    counts = words.groupBy(book, "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = tokens(lines, text, keep=[book]).groupBy(book, "word").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_n_per_group(counts, book, k, "n", "word", rank_col="word_rank")
     return ranked.select(book, "word_rank", "word", "n")
 

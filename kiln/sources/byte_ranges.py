@@ -1,22 +1,25 @@
-"""Positioned reads: XOR checksums of requested byte ranges of stored files.
+"""Positioned reads: the bytes of requested ranges of stored files, and their XOR checksums.
 
 A manifest names the ranges (``range_id, path, byte_offset, byte_length``).
 Each range is cut into chunks of at most ``chunk_bytes``, the chunks are
 spread over tasks by a shuffle of the (tiny) chunk descriptors, and each
 task seeks to its chunks and reads only those bytes, so a range of a file
 over 2 GiB, or one huge range, is read in parallel and never held whole.
-Chunk results merge with ``bit_xor``.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_SCHEMA = "range_id bigint, part_xor int, found boolean"
+PIECE_SCHEMA = "range_id bigint, piece bigint, path string, piece_offset bigint, content binary"
+# Bytes handed on at once.
+BATCH_BYTES = 8 << 20
 
 
 def resolve(location: str):
@@ -35,40 +38,70 @@ def _open(location: str):
     return fs.open_input_file(inner)
 
 
-def _xor_chunks(batches, root: str):
-    """XOR of each chunk's bytes; found is false when the file does not exist."""
-    import numpy as np
-
-    for pdf in batches:
-        handles: dict = {}
-        xs, found = [], []
-        try:
-            for path, off, length in zip(pdf["path"], pdf["chunk_offset"], pdf["chunk_length"]):
-                location = root + path if root else path
-                if location not in handles:
-                    # One open file at a time, however many a batch names.
-                    for old in handles.values():
-                        if old is not None:
-                            old.close()
-                    handles.clear()
-                    try:
-                        handles[location] = _open(location)
-                    except (FileNotFoundError, IsADirectoryError):
-                        handles[location] = None
-                f = handles[location]
-                if f is None:
-                    xs.append(0)
-                    found.append(False)
-                    continue
-                n = max(0, min(int(length), f.size() - int(off)))
-                data = f.read_at(n, int(off)) if n else b""
-                xs.append(int(np.bitwise_xor.reduce(np.frombuffer(data, dtype=np.uint8))) if n else 0)
-                found.append(True)
-        finally:
-            for f in handles.values():
-                if f is not None:
-                    f.close()
-        yield pd.DataFrame({"range_id": pdf["range_id"], "part_xor": xs, "found": found})
+def _chunks(manifest: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The readable ranges cut into chunks: range_id, path, chunk (from 0), chunk_offset, chunk_length."""
+    length = F.greatest(F.coalesce(F.col("byte_length").cast("bigint"), F.lit(0)), F.lit(0))
+    count = F.greatest(F.ceil(length / F.lit(chunk_bytes)), F.lit(1))
+    readable = manifest.where((F.col("byte_offset") >= 0) & F.col("path").isNotNull())
+    cut = readable.select("range_id", "path", "byte_offset", length.alias("len"), F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("chunk"))
+    start = F.col("chunk") * chunk_bytes
+    chunks = cut.select(
+        "range_id", "path", "chunk", (F.col("byte_offset") + start).alias("chunk_offset"),
+        F.least(F.lit(chunk_bytes).cast("bigint"), F.col("len") - start).alias("chunk_length"))
+    # Spread evenly, so one huge range is read by many tasks.
+    return chunks.repartition(int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions")), "range_id", "chunk_offset")
+
+
+def _read_chunks(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[tuple[dict, bytes | None]]:
+    """Each chunk with its bytes, cut at the end of the file; None where no file exists. One file is open at a time."""
+    location, file = None, None
+    try:
+        for chunk in (row for batch in batches for row in batch.to_pylist()):
+            if root + chunk["path"] != location:
+                if file:
+                    file.close()
+                location, file = root + chunk["path"], None
+                try:
+                    file = _open(location)
+                except (FileNotFoundError, IsADirectoryError):
+                    pass
+            if file is None:
+                yield chunk, None
+            else:
+                size = max(0, min(chunk["chunk_length"], file.size() - chunk["chunk_offset"]))
+                yield chunk, file.read_at(size, chunk["chunk_offset"]) if size else b""
+    finally:
+        if file:
+            file.close()
+
+
+def read_byte_ranges(manifest: DataFrame, root: str = "", piece_bytes: int = 1 << 20, chunk_bytes: int = 64 << 20) -> DataFrame:
+    """The bytes of every requested range in pieces: range_id, piece, path, piece_offset, piece_length, content.
+
+    Pieces are ``piece_bytes`` long, but for a range's last one, and numbered from 0.
+    A range is cut at the end of its file. Empty ranges, ranges without a valid offset
+    and missing files give no row.
+    """
+    per_chunk = max(1, chunk_bytes // piece_bytes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
+        types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+        rows, size = [], 0
+        batch = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+        for chunk, data in _read_chunks(batches, root):
+            for i, start in enumerate(range(0, len(data or b""), piece_bytes)):
+                content = data[start : start + piece_bytes]
+                rows.append((chunk["range_id"], chunk["chunk"] * per_chunk + i, chunk["path"], chunk["chunk_offset"] + start, content))
+                size += len(content)
+                if size >= BATCH_BYTES:
+                    yield batch()
+                    rows, size = [], 0
+        if rows:
+            yield batch()
+
+    pieces = _chunks(manifest, per_chunk * piece_bytes).mapInArrow(run, PIECE_SCHEMA)
+    return pieces.select("range_id", F.col("piece").cast("int").alias("piece"), "path", "piece_offset", F.octet_length("content").alias("piece_length"), "content")
 
 
 def range_checksums(manifest: DataFrame, root: str = "", chunk_bytes: int = 64 << 20) -> DataFrame:
@@ -79,26 +112,15 @@ def range_checksums(manifest: DataFrame, root: str = "", chunk_bytes: int = 64 <
     offset is null or negative or no file exists at ``root + path``.
     ``range_id`` must be unique in the manifest.
     """
-    spark = manifest.sparkSession
-    length = F.greatest(F.coalesce(F.col("byte_length").cast("bigint"), F.lit(0)), F.lit(0))
-    chunks = F.greatest(F.ceil(length / F.lit(chunk_bytes)), F.lit(1))
-    readable = manifest.where(F.col("byte_offset").isNotNull() & (F.col("byte_offset") >= 0) & F.col("path").isNotNull())
-    pieces = readable.select(
-        "range_id", "path", "byte_offset", length.alias("len"), F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1)).alias("k")
-    ).select(
-        "range_id",
-        "path",
-        (F.col("byte_offset") + F.col("k") * chunk_bytes).alias("chunk_offset"),
-        F.least(F.lit(chunk_bytes).cast("bigint"), F.col("len") - F.col("k") * chunk_bytes).alias("chunk_length"),
-    )
-    # Spread chunk descriptors evenly, so one huge range is read by many tasks.
-    spread = pieces.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "range_id", "chunk_offset")
-    parts = spread.mapInPandas(lambda it: _xor_chunks(it, root), CHUNK_SCHEMA)
-    merged = parts.groupBy("range_id").agg(F.bit_xor("part_xor").alias("x"), F.bool_and("found").alias("found"))
-    checksum = F.when(F.col("found"), F.col("x"))
-    out = manifest.join(merged, "range_id", "left").select(
-        "range_id", "path", "byte_offset", "byte_length", checksum.cast("int").alias("checksum")
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, data in _read_chunks(batches, root):
+            part = None if data is None else int(np.bitwise_xor.reduce(np.frombuffer(data, dtype=np.uint8)))
+            yield pa.RecordBatch.from_arrays([pa.array([chunk["range_id"]], pa.int64()), pa.array([part], pa.int32())], names=["range_id", "part_xor"])
+
+    parts = _chunks(manifest, chunk_bytes).mapInArrow(run, "range_id bigint, part_xor int")
+    merged = parts.groupBy("range_id").agg(F.bit_xor("part_xor").alias("checksum"))
+    out = manifest.join(merged, "range_id", "left").select("range_id", "path", "byte_offset", "byte_length", "checksum")
     return out.withColumn("bits", F.lpad(F.bin("checksum"), 8, "0"))
 
 

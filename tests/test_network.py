@@ -70,6 +70,9 @@ def test_distinct_destinations_hand_case(spark):
     ]
     trace = spark.createDataFrame(rows, "time string, src_ip string, dst_ip string, proto string")
     assert [tuple(r) for r in net.distinct_destinations(trace).collect()] == [("10.0.0.1", 2)]
+    # A pattern must match the whole protocol name.
+    assert_rows_equal(net.distinct_destinations(trace, ".?tcp").collect(), [("10.0.0.1", 2), ("10.0.0.2", 1)])
+    assert net.distinct_destinations(trace, "t.p|x").count() == 1
 
 
 def test_blocked_never_exceeds_connections(spark, sf_dir):

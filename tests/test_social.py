@@ -145,3 +145,9 @@ def test_suggestions_are_as_good_as_the_most_popular_hashtags(spark, sf_dir):
         reach[t] = reach.get(t, 0) + 1
     popular = lambda u: sorted((t for t in reach if t not in kept[u]), key=lambda t: (-reach[t], t))[:10]
     assert sum(held.get(r.screen_name) == r.hashtag for r in got) >= 0.9 * sum(t in popular(u) for u, t in held.items())
+
+
+def test_prolific_users_need_one_scan_and_one_parse(spark, sf_dir, capsys):
+    plan.prolific_user_hashtags(spark, sf_dir).explain("formatted")
+    text = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    assert text.count("\nLocation:") == 1 and text.count("from_json(") == 1

@@ -120,3 +120,8 @@ def test_looking_up_a_word_reads_one_shelf(spark, sf_dir, tmp_path, capsys):
     found.explain("formatted")
     plan_text = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(shelf" in plan_text and "EqualTo(word,history)" in plan_text
+
+
+def test_tokens_keep_their_positions(lines):
+    assert_rows_equal(ops.tokens(lines, keep=["line_id"]).where("line_id = 2").collect(), [(2, 0, "the"), (2, 1, "cat"), (2, 2, "ran.")])
+    assert_rows_equal(ops.space_tokens(lines, keep=["line_id"]).where("line_id > 1").collect(), [(2, 0, "the"), (2, 1, ""), (2, 2, "cat\tran."), (3, 0, ""), (4, 0, "solo")])
