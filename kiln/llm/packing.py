@@ -13,6 +13,7 @@ and looks up their places in the plan.
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
 import zlib
 from bisect import bisect_left, bisect_right
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from kiln.session import checkpoint_root
 from kiln.sources.tables import read_table
@@ -33,8 +34,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
-#: Marks that often follow a word.
-MARKS = frozenset(".,;:!?")
+#: Characters of text whose new words go to the tokenizer together.
+TEXT_GROUP = 1 << 20
+#: Marks that may follow a word, alone or in runs. An apostrophe may start a contraction.
+MARKS = string.punctuation.replace("'", "")
 #: Letters whose lower case depends on their place or takes two characters.
 SPECIAL_CASE = frozenset("\u03a3\u0130")
 
@@ -52,6 +55,10 @@ class WordEncoder(dict):
     def __init__(self, spec: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
+        # Lower-case letters need neither normalising nor splitting but at spaces.
+        self.letters = Tokenizer.from_str(spec)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocab = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocab.values()) + 1, bool)
         for token, i in vocab.items():
@@ -62,9 +69,9 @@ class WordEncoder(dict):
 
     def _learn_plain(self, words: list[str]) -> None:
         """Ids of lower-case words made of letters alone: one pre-token each."""
-        for lo in range(0, len(words), 256):
-            some = words[lo : lo + 256]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+        for lo in range(0, len(words), 1024):
+            some = words[lo : lo + 1024]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
             cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
             if len(cuts) == len(some):
                 raw = ids.tobytes()
@@ -72,40 +79,38 @@ class WordEncoder(dict):
             else:
                 self.update((w, self._alone(w)) for w in some)
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         """Makes sure that all of ``words`` have ids.
 
-        Case never changes ids, and a mark after letters is a pre-token of its
+        Case never changes ids, and marks after letters are a pre-token of their
         own, so only the lower-case letters of a word go to the tokenizer.
         """
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        cores = {}
-        for w in words:
-            if w in self or w in cores:
-                continue
-            core, mark = (w[:-1], w[-1]) if w[-1:] in MARKS else (w, "")
+        parts = []
+        for w in words.difference(self):
+            core = w.rstrip(MARKS)
             if core.isalpha() and (core.isascii() or unicodedata.is_normalized("NFC", core) and not SPECIAL_CASE.intersection(core)):
-                cores[w] = core.lower(), mark
+                parts.append((w, core.lower(), w[len(core) :]))
             else:
                 self[w] = self._alone(w)
-        self._learn_plain([c for c in {core for core, _ in cores.values()} if c not in self])
-        for w, (core, mark) in cores.items():
-            if mark and mark not in self:
-                self[mark] = self._alone(mark)
-            self[w] = self[core] + self[mark] if mark else self[core]
+        self._learn_plain(list({core for _, core, _ in parts}.difference(self)))
+        for marks in {m for _, _, m in parts}.difference(self):
+            self[marks] = self._alone(marks)
+        self.update((w, self[core] + self[marks]) for w, core, marks in parts)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as the tokenizer gives them without special tokens added."""
-        out = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            try:
-                out.append(b"".join(map(self.__getitem__, words)))
-            except KeyError:
-                self.learn(words)
-                out.append(b"".join(map(self.__getitem__, words)))
-        return out
+        at = 0
+        while at < len(texts):
+            group, size = [], 0
+            while at < len(texts) and size < TEXT_GROUP:
+                size += len(texts[at])
+                group.append(texts[at].replace("\n", " ").split(" "))
+                at += 1
+            self.learn(set().union(*group))
+            for words in group:
+                yield b"".join(map(self.__getitem__, words))
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
