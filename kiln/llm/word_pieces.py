@@ -1,37 +1,66 @@
 """SentencePiece encoding and decoding as joins against the piece table.
 
-Pieces never span the start of a word, so each distinct word is encoded once.
+Where no piece holds two neighbouring characters in a row, no merge can join them,
+so texts are cut there and each distinct fragment is encoded once.
 Its substrings are joined to the piece table and form a lattice; a fold over its
 positions keeps the best way to reach each. Byte-pair models have no sum of
 scores to maximise: they apply merges in order of rank. That gives exactly the
 path whose merges, sorted by rank and then by place, come first, so the fold
-compares sorted merges. Blocks of documents exchange their distinct words for ids and put their
-texts together again.
+compares sorted merges. Blocks of documents, stored as fragment numbers, exchange
+their distinct fragments for ids and put their texts together again.
 """
 
 from __future__ import annotations
 
 import os
-import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.repeats import _blocks, _open
-from kiln.session import checkpoint_root, scratch_path
+from kiln.session import scratch_path
 from kiln.sources.tables import read_table
 
 SPACE = "▁"
-WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-#: Longer words, which no text in a natural language has, go to the library's own encoder.
-LONGEST_WORD = 32  # must stay below 64, the places a merge has
-BLOCK_BYTES = 16 << 20
-#: Distinct words whose lattices a task builds, few enough to sort in memory.
-TASK_WORDS = 50_000
+#: Places a merge can have in a fragment.
+PLACES = 128
+#: Longer fragments, such as runs of one mark, go to the library's own encoder: the fold takes time by the square of the length.
+LONGEST_FRAGMENT = PLACES - 1
+BLOCK_CHARS = 16 << 20
+#: Distinct fragments whose lattices a task builds, few enough to sort in memory.
+TASK_FRAGMENTS = 50_000
+#: Fragments whose ids are put together at once.
+SLICE = 1 << 20
+
+
+def _plain(sp: sentencepiece.SentencePieceProcessor) -> list[int]:
+    return [i for i in range(sp.get_piece_size()) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
+
+
+class Cutter:
+    """Cuts texts between characters that no piece holds in a row."""
+
+    def __init__(self, sp: sentencepiece.SentencePieceProcessor):
+        pairs = {p[k : k + 2] for p in map(sp.id_to_piece, _plain(sp)) for k in range(len(p) - 1)}
+        kinds = {c: k for k, c in enumerate(sorted(set("".join(pairs))), 1)}
+        self.kind = np.zeros(0x110000, np.uint16)
+        for c, k in kinds.items():
+            self.kind[ord(c)] = k
+        self.apart = np.ones((len(kinds) + 1, len(kinds) + 1), bool)
+        for a, b in pairs:
+            self.apart[kinds[a], kinds[b]] = False
+
+    def fragments(self, text: str) -> list[str]:
+        text = SPACE + text.replace(" ", SPACE)
+        kind = self.kind[np.frombuffer(text.encode("utf-32-le"), "<u4")]
+        cuts = (np.flatnonzero(self.apart[kind[:-1], kind[1:]]) + 1).tolist()
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
@@ -41,7 +70,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
         rank, at = min((ranks.get(a + b, 1 << 50), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
         if rank == 1 << 50:
             return None
-        used.append(64 * rank + sum(map(len, parts[:at])))
+        used.append(PLACES * rank + sum(map(len, parts[:at])))
         parts[at : at + 2] = ["".join(parts[at : at + 2])]
     return sorted(used)
 
@@ -49,25 +78,27 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     """One row ``piece, id, merges`` per piece that merging can reach."""
     sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    plain = [i for i in range(sp.get_piece_size()) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
+    plain = _plain(sp)
     ranks = {sp.id_to_piece(i): round(-sp.get_score(i)) for i in plain if len(sp.id_to_piece(i)) > 1}
     rows = [(sp.id_to_piece(i), i, m) for i in plain if (m := _merges(sp.id_to_piece(i), ranks)) is not None]
     return spark.createDataFrame(rows, "piece string, id int, merges array<bigint>")
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, first_byte_id: int) -> DataFrame:
-    """``word, ids`` for distinct words of column ``word``. Characters without a piece become their bytes."""
+    """``word, places, ids`` for distinct ``word`` with ``places``. Characters without a piece become their bytes."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     size = F.length("word")
-    start = words.select("word", F.explode(F.sequence(F.lit(1), size)).alias("start"))
-    edges = start.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("length"))
+    start = words.select("word", "places", F.explode(F.sequence(F.lit(1), size)).alias("start"))
+    edges = start.select("word", "places", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("length"))
+    # The first edge alone carries the places.
+    edges = edges.withColumn("places", F.when(F.col("start") + F.col("length") == 2, F.col("places")))
     edges = edges.withColumn("piece", F.substring("word", F.col("start"), F.col("length")))
     # The piece table has as many rows as the model, whatever the corpus.
     edges = edges.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (F.col("length") == 1))
     code = F.hex(F.encode("piece", "utf-8"))
     octets = F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda i: F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int") + first_byte_id)
     edge = F.struct("start", "length", F.coalesce("merges", F.array().cast("array<bigint>")).alias("merges"), F.when(F.col("id").isNull(), octets).otherwise(F.array("id")).alias("ids"))
-    lattice = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
+    lattice = edges.groupBy("word").agg(F.first("places", ignorenulls=True).alias("places"), F.collect_list(edge).alias("edges"))
     path = "struct<merges:array<bigint>,ids:array<int>>"
     last = F.lit((1 << 63) - 1)
 
@@ -82,64 +113,100 @@ def encode_words(words: DataFrame, pieces: DataFrame, first_byte_id: int) -> Dat
         return F.concat(best, F.array(F.array_min(ways)).cast(f"array<{path}>"))
 
     origin = F.array(F.struct(F.array(last), F.array().cast("array<int>")).cast(path))
-    return lattice.select("word", F.aggregate(F.sequence(F.lit(1), size), origin, reach, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    return lattice.select("word", "places", F.aggregate(F.sequence(F.lit(1), size), origin, reach, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+
+
+def _fragment_blocks(docs: DataFrame, model) -> DataFrame:
+    """Blocks of ``doc_id, text``: ids, fragments per document, their numbers, the fragments and the ids of overlong ones."""
+    known = "array<struct<n:int,ids:array<int>>>"
+    kind = pa.list_(pa.struct([("n", pa.int32()), ("ids", pa.list_(pa.int32()))]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        # The library puts a space mark before a text; a line break keeps it apart from the fragment.
+        lead = len(library.encode(SPACE + "\n"))
+        cutter = Cutter(library)
+
+        def block() -> pa.RecordBatch:
+            overlong = [{"n": n, "ids": library.encode("\n" + w)[lead:]} for w, n in numbers.items() if len(w) > LONGEST_FRAGMENT]
+            raw = np.frombuffer(codes, np.uint8).reshape(-1, 4).T.tobytes()
+            return pa.RecordBatch.from_pydict({
+                "ids": pa.array([ids], pa.list_(pa.int64())), "sizes": pa.array([sizes], pa.list_(pa.int64())),
+                "codes": pa.array([zstandard.ZstdCompressor(level=1).compress(raw)], pa.binary()),
+                "words": pa.array([list(numbers)], pa.list_(pa.string())), "overlong": pa.array([overlong], kind),
+            })
+
+        def fresh() -> tuple:
+            numbers = defaultdict()
+            numbers.default_factory = numbers.__len__
+            return [], [], array("i"), numbers, 0
+
+        ids, sizes, codes, numbers, chars = fresh()
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py()
+                words = cutter.fragments(text) if text else []
+                ids.append(doc_id)
+                sizes.append(len(words))
+                codes.extend(map(numbers.__getitem__, words))
+                chars += len(text or "")
+                if chars >= BLOCK_CHARS:
+                    yield block()
+                    ids, sizes, codes, numbers, chars = fresh()
+        if ids:
+            yield block()
+
+    packed = docs.mapInArrow(run, f"ids array<bigint>, sizes array<bigint>, codes binary, words array<string>, overlong {known}")
+    return packed.select(F.monotonically_increasing_id().alias("block"), "*")
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids`` from blocks ``ids, sizes, codes, known``."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            doc_ids, sizes, codes, known = (batch.column(c)[k] for c in range(4))
+            doc_ids, ends = doc_ids.values, np.concatenate([[0], np.cumsum(sizes.values.to_numpy())]).astype(np.int64)
+            codes = np.frombuffer(zstandard.ZstdDecompressor().decompress(codes.as_py()), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+            known = known.values
+            number, lists = known.field("n").to_numpy(), known.field("ids")
+            pieces, length = lists.flatten().to_numpy(), np.zeros(len(known), np.int64)
+            length[number] = lists.value_lengths().to_numpy()
+            first = np.zeros(len(known), np.int64)
+            first[number] = np.cumsum(length[number]) - length[number]
+            lo = 0
+            while lo < len(doc_ids):
+                hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + SLICE, side="right")) - 1)
+                some = codes[ends[lo] : ends[hi]]
+                after = np.concatenate([[0], np.cumsum(length[some])])
+                at = np.repeat(first[some] - after[:-1], length[some]) + np.arange(after[-1])
+                values = pa.ListArray.from_arrays(pa.array(after[ends[lo : hi + 1] - ends[lo]], pa.int32()), pa.array(pieces[at], pa.int32()))
+                yield pa.RecordBatch.from_arrays([doc_ids.slice(lo, hi - lo), values], names=["doc_id", "ids"])
+                lo = hi
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids``: the ids the model gives to each whole text, without control ids.
 
-    Null and empty texts have no ids. Repeated rows stay; other columns are ignored.
+    Null and empty texts have no ids. Repeated rows and null doc_ids stay; other
+    columns are ignored; an empty table gives an empty one.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
+    path = scratch_path(spark, "fragments")
     with open(model_file, "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
     sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(-1)).alias("doc_id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    blocks = _blocks(rows, BLOCK_BYTES).checkpoint()
-
-    def split(row: dict) -> tuple[np.ndarray, list[list[str]]]:
-        ids, text, ends = _open(row)
-        raw = text.tobytes()
-        texts = [raw[a:b].decode("utf-8") for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-        return ids, [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for k in range(b.num_rows) for r in b.slice(k, 1).to_pylist()):
-            words = [w for w in {w for doc in split(row)[1] for w in doc} if len(w) <= LONGEST_WORD]
-            for lo in range(0, len(words), 50_000):
-                some = words[lo : lo + 50_000]
-                yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]] * len(some), pa.int64()), "word": some})
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        lead = len(library.encode(SPACE + "\n")) - 1
-        for batch in batches:
-            for k in range(batch.num_rows):
-                known = {}
-                answers = batch.column(batch.schema.names.index("answers"))[k].values
-                if answers is not None:
-                    known = dict(zip(answers.field("word").to_pylist(), answers.field("ids").to_pylist()))
-                ids, docs_words = split(batch.select(["block", "ids", "sizes", "body"]).slice(k, 1).to_pylist()[0])
-                for lo in range(0, len(ids), 500):
-                    out = []
-                    for words in docs_words[lo : lo + 500]:
-                        for w in words:
-                            if w not in known:
-                                # The library puts a space mark before a text; a line break keeps it apart from the word.
-                                known[w] = library.encode("\n" + w)[lead + 1 :]
-                        out.append([i for w in words for i in known[w]])
-                    yield pa.RecordBatch.from_pydict({"doc_id": ids[lo : lo + 500], "ids": pa.array(out, pa.list_(pa.int32()))})
-
-    # Columns of short words take far less room in a Parquet table than in a checkpoint.
-    path = scratch_path(spark, "words")
-    blocks.mapInArrow(ask, "block bigint, word string").write.parquet(path)
-    asked = spark.read.schema("block bigint, word string").parquet(path)
-    # A word grows to dozens of edges, so the number of tasks follows the words, not their bytes.
-    tasks = 1 + asked.agg(F.approx_count_distinct("word")).first()[0] // TASK_WORDS
-    words = encode_words(asked.select("word").repartition(tasks, "word").distinct(), piece_table(spark, model_file), sp.piece_to_id("<0x00>"))
-    answers = asked.join(words, "word").groupBy("block").agg(F.collect_list(F.struct("word", "ids")).alias("answers"))
-    return blocks.join(answers, "block", "left").mapInArrow(answer, "doc_id bigint, ids array<int>")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    written = _fragment_blocks(rows, model)
+    written.write.option("compression", "zstd").parquet(path)
+    blocks = spark.read.schema(written.schema).parquet(path)
+    asked = blocks.select("block", F.posexplode("words").alias("n", "word")).where(F.length("word") <= LONGEST_FRAGMENT)
+    # A fragment grows to dozens of edges, so the number of tasks follows the fragments, not their bytes.
+    tasks = 1 + asked.agg(F.approx_count_distinct("word")).first()[0] // TASK_FRAGMENTS
+    words = asked.repartition(tasks, "word").groupBy("word").agg(F.collect_list(F.struct("block", "n")).alias("places"))
+    answers = encode_words(words, piece_table(spark, model_file), sp.piece_to_id("<0x00>")).select(F.explode("places").alias("place"), "ids")
+    answers = answers.groupBy("place.block").agg(F.collect_list(F.struct("place.n", "ids")).alias("answers"))
+    known = F.concat("overlong", F.coalesce("answers", F.array().cast(written.schema["overlong"].dataType))).alias("known")
+    return blocks.drop("words").join(answers, "block", "left").select("ids", "sizes", "codes", known).mapInArrow(_put_together, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
