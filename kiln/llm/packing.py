@@ -242,8 +242,9 @@ def plan_bins(counts: dict[int, int], capacity: int, node_limit: int = 20_000) -
 
     Bin completion: the search fills the bin of the largest remaining length,
     trying its fillings in turn, and gives up a branch whose waste could no
-    longer beat the incumbent. It starts from the best-fit packing and ends with
-    a proof of optimality or after ``node_limit`` fillings, with the best found.
+    longer beat the incumbent. It starts from the best-fit packing and ends at the
+    lower bound or after ``node_limit`` fillings, with the best found. As a branch
+    looks at a bounded number of fillings, a better plan may exist.
     """
     counts = {n: c for n, c in counts.items() if c}
     total = sum(n * c for n, c in counts.items())
