@@ -6,15 +6,26 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: A character takes 12 bits of a code; the few beyond U+0FFF share codes by their low bits.
+#: Bits of a code that one unit takes.
 BITS = 12
+#: Characters from here on are two units: one from here on for the upper bits, then the lower bits.
+WIDE = 0xEF0
 
 
 def characters(texts: list[str | None], pad: str = "") -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased characters of all texts in a row, each text after ``pad``, and how many each text has with it."""
+    """The lower-cased characters of all texts in a row as units, each text after ``pad``, and how many units each text has with it."""
     padded = [pad + (t or "").lower() for t in texts]
-    chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), "<u4") & np.uint32((1 << BITS) - 1)
-    return chars.astype(np.int64), np.fromiter(map(len, padded), np.int64, len(padded))
+    chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    sizes = np.fromiter(map(len, padded), np.int64, len(padded))
+    wide = chars >= WIDE
+    if wide.any():
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        sizes = sizes + np.bincount(text[wide], minlength=len(sizes))
+        low = (np.cumsum(1 + wide) - 1)[wide]
+        upper, lower = WIDE + (chars[wide] >> BITS), chars[wide] & ((1 << BITS) - 1)
+        chars = np.repeat(chars, 1 + wide)
+        chars[low - 1], chars[low] = upper, lower
+    return chars, sizes
 
 
 def grams(chars: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
