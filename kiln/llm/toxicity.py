@@ -41,8 +41,12 @@ def _features(texts: list[str | None], used: np.ndarray | None = None) -> tuple[
     return pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray, float]:
-    """Slots, their weights and the intercept. With one class only, every text gets that class's share."""
+def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 300, penalty: float = 1e-3) -> tuple[np.ndarray, np.ndarray, float]:
+    """Slots, their weights and the intercept. With one class only, every text gets that class's share.
+
+    The penalty is on absolute weights: it leaves few n-grams with any, so the
+    many ordinary ones of a long text don't outweigh a few toxic words.
+    """
     text, slot = _features(texts)
     share = (toxic.sum() + 1) / (len(toxic) + 2)
     base = float(np.log(share / (1 - share)))
@@ -62,7 +66,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 300, penalty:
     for k in range(1, rounds + 1):
         score = np.bincount(text, scale * weight[feature], len(texts)) + weight[-1]
         error = (1 / (1 + np.exp(-np.clip(score, -40, 40))) - toxic) / len(texts)
-        slope = np.append(np.bincount(feature, scale * error[text], len(chosen)) + penalty * weight[:-1], error.sum())
+        slope = np.append(np.bincount(feature, scale * error[text], len(chosen)) + penalty * np.sign(weight[:-1]), error.sum())
         speed, square = 0.9 * speed + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weight -= 0.02 * (speed / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.999**k)) + 1e-9)
     return chosen, ratio[chosen] * weight[:-1], float(weight[-1])
