@@ -86,6 +86,14 @@ def malformed_records(records: DataFrame, json: str = "json", keep: tuple[str, .
     return with_parsed(records, json).where(~F.col("_ok")).select(*keep, json)
 
 
+def created_day(created_at: str | Column = "created_at") -> Column:
+    """The UTC date of a time like ``Mon Jan 05 15:43:33 +0000 2026``; null for other texts and impossible times."""
+    c = F.col(created_at) if isinstance(created_at, str) else created_at
+    form = r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})\z"
+    second = F.unix_seconds(F.try_to_timestamp(F.nullif(F.regexp_extract(c, form, 1), F.lit("")), F.lit("MMM dd HH:mm:ss Z yyyy")))
+    return F.date_from_unix_date(F.floor(second / 86400).cast("int"))
+
+
 def tweet_weight(retweeted: str = "retweeted", retweet_count: str = "retweet_count") -> Column:
     """Popularity added by each hashtag use: 1, less the retweet count of a retweeted post."""
     flag = F.coalesce(F.col(retweeted), F.lit(False))

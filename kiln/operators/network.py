@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.network import epoch_micros, epoch_second, floor_to, full_match, last_part, strip_last_part
@@ -231,3 +231,26 @@ def traffic_past_blocks(packets: DataFrame, conn_trace: DataFrame, verdicts: Dat
     late = sent.join(first_blocks(conn_trace, verdicts, action), ["src_ip", "dst_ip", "proto"]).where(F.col("at") > F.col("blocked_at"))
     found = late.groupBy("src_ip", "dst_ip", "proto", "blocked_at").agg(F.count(F.lit(1)).alias("packets"), F.max("at").alias("last"))
     return found.select("src_ip", "dst_ip", "proto", F.timestamp_micros("blocked_at").alias("first_blocked"), "packets", F.timestamp_micros("last").alias("last_packet"))
+
+
+def host_sessions(packets: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Each host's sessions of activity: runs of packets of which none comes more than ``idle_seconds`` after the one before.
+
+    Packets in one slot of that length always share a session, so only slots are
+    put in order: a busy host is a short list of slots, not a task full of packets.
+    Destinations keep their port. Payloads that are no number up to 65535 count as 0 bytes.
+    """
+    idle = idle_seconds * 1_000_000
+    length = F.when(full_match("protodata", "[0-9]+"), F.col("protodata").try_cast("bigint"))
+    sent = packets.select(
+        F.substring_index("src_ip", ".", 4).alias("host"), "dst_ip", epoch_micros("time").alias("at"), F.when(length <= 65535, length).otherwise(0).alias("bytes")
+    ).where(F.col("at").isNotNull())
+    sent = sent.withColumn("slot", F.col("at") - F.pmod("at", F.lit(idle)))
+    in_order = Window.partitionBy("host").orderBy("slot")
+    slots = sent.groupBy("host", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    starts = F.when(F.coalesce(F.col("first") - F.lag("last").over(in_order) > idle, F.lit(True)), F.col("first"))
+    slots = slots.withColumn("starts", starts).select("host", "slot", F.last("starts", ignorenulls=True).over(in_order).alias("start"))
+    found = sent.join(slots, ["host", "slot"]).groupBy("host", "start").agg(
+        F.max("at").alias("end"), F.count(F.lit(1)).alias("packets"), F.sum("bytes").alias("bytes"), F.count_distinct("dst_ip").alias("destinations")
+    )
+    return found.select("host", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"), "packets", "bytes", "destinations")

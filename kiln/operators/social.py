@@ -8,10 +8,10 @@ active account does not concentrate in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.tweets import tweet_weight
+from kiln.functions.tweets import created_day, tweet_weight
 from kiln.operators.graph import members_together
 from kiln.operators.ranking import best_per_group, top_k, top_n_per_group
 
@@ -169,3 +169,25 @@ def hashtag_suggestions(tweets: DataFrame, k: int = 10, neighbors: int = 50, pop
     options = near.unionByName(known).groupBy("screen_name", "hashtag").agg(F.sum("lift").alias("lift")).join(uses, ["screen_name", "hashtag"], "left_anti")
     scored = options.join(reach, "hashtag").withColumn("score", F.col("reach") / total * (1 + F.col("lift")))
     return top_n_per_group(scored, "screen_name", k, "score", "hashtag", "place").select("screen_name", "place", "hashtag", "score")
+
+
+def hashtag_trend_by_day(tweets: DataFrame) -> DataFrame:
+    """Uses of each hashtag per UTC day of the tweet's own time, however late it arrived; tweets without a valid time are left out."""
+    uses = tweets.select(created_day().alias("day"), F.explode("hashtags").alias("hashtag"))
+    return uses.where(F.col("day").isNotNull()).groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("uses"))
+
+
+def trending_hashtags(tweets: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """For each day, the ``k`` hashtags whose use rose most over the daily average of the ``days`` before.
+
+    ``rise`` compares both raised by 1, so a rare hashtag's first uses don't top
+    the list. The first days of the input have too few before them and give no rows.
+    """
+    trend = hashtag_trend_by_day(tweets).where(F.col("hashtag").isNotNull())
+    week = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    rise = days * (F.col("uses") + 1) / (F.col("before") + days)
+    risen = trend.withColumn("before", F.coalesce(F.sum("uses").over(week), F.lit(0))).withColumn("rise", rise)
+    # One row: the first day of all.
+    start = tweets.where(F.exists("hashtags", lambda h: h.isNotNull())).agg(F.min(created_day()).alias("start"))
+    full = risen.crossJoin(F.broadcast(start)).where(F.col("day") >= F.date_add("start", days))
+    return top_n_per_group(full, "day", k, "rise", "hashtag", "place").select("day", "place", "hashtag", "uses", "before", "rise")

@@ -98,6 +98,11 @@ def customer_discount_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pur.customer_totals(pur.tiered_discount(_purchases(spark, tables_dir)))
 
 
+def customer_value_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All customers by what they bought, with the few who bring most of the sales marked A."""
+    return pur.value_classes(customer_discount_totals(spark, tables_dir))
+
+
 def discount_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per discount rate: purchases, total purchase and total discount."""
     return pur.tier_summary(_purchases(spark, tables_dir))
@@ -156,6 +161,18 @@ SELECT customer_id, count(*) AS purchases, CAST(sum(customer_purchase) AS BIGINT
 FROM ({PURCHASE_DISCOUNTS_SQL}) GROUP BY customer_id
 """
 
+CUSTOMER_VALUE_CLASSES_SQL = f"""
+WITH placed AS (
+    SELECT customer_id, row_number() OVER by_total AS place, total_purchase, CAST(sum(total_purchase) OVER by_total AS BIGINT) AS running_total,
+           sum(total_purchase) OVER () AS sales
+    FROM ({CUSTOMER_DISCOUNT_TOTALS_SQL}) WHERE total_purchase > 0
+    WINDOW by_total AS (ORDER BY total_purchase DESC, customer_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT customer_id, place, total_purchase, running_total,
+       CASE WHEN 100 * (running_total - total_purchase) < 80 * sales THEN 'A' WHEN 100 * (running_total - total_purchase) < 95 * sales THEN 'B' ELSE 'C' END AS value_class
+FROM placed
+"""
+
 DISCOUNT_TIER_SUMMARY_SQL = """
 SELECT rate, count(*) AS purchases, CAST(sum(purchase) AS BIGINT) AS total_purchase, sum(purchase * rate) AS total_discount
 FROM (SELECT purchase, CASE WHEN purchase > 1000 THEN 0.05::DOUBLE WHEN purchase > 500 THEN 0.02::DOUBLE

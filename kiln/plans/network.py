@@ -189,6 +189,11 @@ def blocked_share_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
     return net.blocked_share_by_port(read_table(spark, tables_dir, "conn_trace"), read_table(spark, tables_dir, "block_verdicts"))
 
 
+def host_sessions(spark: SparkSession, tables_dir: str, idle_seconds: int = 1800) -> DataFrame:
+    """When each host was at work, how much it sent and to how many destinations."""
+    return net.host_sessions(read_table(spark, tables_dir, "net_trace"), idle_seconds)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 FIREWALL_LOG_SQL = """
@@ -281,3 +286,18 @@ SELECT CAST(regexp_extract(dst_ip, '([0-9]+)$', 1) AS INT) AS port, count(*) AS
        count(*) FILTER (WHERE action = 'Blocked') AS blocked, count(*) FILTER (WHERE action = 'Blocked') / count(*) AS blocked_share
 FROM ({FIREWALL_LOG_SQL}) WHERE regexp_full_match(dst_ip, '([^.]*[.]){{4}}[0-9]{{1,5}}') GROUP BY 1
 """
+
+HOST_SESSIONS_SQL = f"""
+WITH sent AS (
+    SELECT array_to_string(string_split(src_ip, '.')[1:4], '.') AS host, dst_ip, {_MICROS} AS sent_at,
+           CASE WHEN regexp_full_match(protodata, '[0-9]+') AND TRY_CAST(protodata AS BIGINT) <= 65535 THEN CAST(protodata AS BIGINT) ELSE 0 END AS bytes
+    FROM net_trace WHERE regexp_full_match(time, '-?[0-9]+([.][0-9]+)?')
+), gaps AS (
+    SELECT *, sent_at - lag(sent_at) OVER (PARTITION BY host ORDER BY sent_at) > 1800000000 AS fresh FROM sent
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY host ORDER BY sent_at) AS session FROM gaps
+)
+SELECT host, make_timestamp(min(sent_at)) AS session_start, make_timestamp(max(sent_at)) AS session_end, count(*) AS packets,
+       CAST(sum(bytes) AS BIGINT) AS bytes, count(DISTINCT dst_ip) AS destinations
+FROM numbered GROUP BY host, session
+"""

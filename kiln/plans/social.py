@@ -98,6 +98,16 @@ def hashtag_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return ops.hashtag_suggestions(_tweets(spark, tables_dir), k)
 
 
+def hashtag_trend_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uses of each hashtag per day of posting."""
+    return ops.hashtag_trend_by_day(_tweets(spark, tables_dir))
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k hashtags that broke out on each day."""
+    return ops.trending_hashtags(_tweets(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------- framed-dump jobs
 
 
@@ -219,3 +229,20 @@ WITH t AS (SELECT record_id, unnest(list_distinct(hashtags)) AS tag FROM ({TWEET
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n FROM t a JOIN t b ON a.record_id = b.record_id AND a.tag < b.tag
 GROUP BY 1, 2
 """
+
+HASHTAG_TREND_BY_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y')) AS DATE) AS day, hashtag, count(*) AS uses
+FROM ({_USES}) WHERE try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') IS NOT NULL GROUP BY 1, 2
+"""
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH trend AS ({HASHTAG_TREND_BY_DAY_SQL}), risen AS (
+    SELECT a.day, a.hashtag, a.uses, CAST(coalesce(sum(b.uses), 0) AS BIGINT) AS before
+    FROM trend a LEFT JOIN trend b ON a.hashtag = b.hashtag AND b.day BETWEEN a.day - 7 AND a.day - 1
+    WHERE a.hashtag IS NOT NULL AND a.day >= (SELECT min(day) FROM trend) + 7 GROUP BY ALL
+), ranked AS (
+    SELECT *, 7 * (uses + 1) / (before + 7) AS rise FROM risen
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, hashtag) AS INT) AS place, hashtag, uses, before, rise
+FROM ranked QUALIFY place <= 10
+"""

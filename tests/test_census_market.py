@@ -25,6 +25,7 @@ CASES = [
     (market.rejected_quotes, market.REJECTED_QUOTES_SQL),
     (market.purchase_discounts, market.PURCHASE_DISCOUNTS_SQL),
     (market.customer_discount_totals, market.CUSTOMER_DISCOUNT_TOTALS_SQL),
+    (market.customer_value_classes, market.CUSTOMER_VALUE_CLASSES_SQL),
     (market.discount_tier_summary, market.DISCOUNT_TIER_SUMMARY_SQL),
 ]
 
@@ -114,3 +115,12 @@ def test_nearness_holds_across_the_meridian_and_the_poles(spark, monkeypatch, ra
         want.append((a[0], len(near), sum(near)))
     table = spark.createDataFrame(points + points[:3] + [(99, 1, None, 5.0)], "id bigint, pop bigint, lat double, lon double")
     assert_rows_equal(cen.nearby_population(table, radius).collect(), want)
+
+
+def test_equal_totals_are_placed_by_id(spark):
+    totals = spark.range(1000).selectExpr("concat('c', lpad(id, 4, '0')) AS customer_id", "CASE WHEN id = 999 THEN 8000 WHEN id < 500 THEN 4 ELSE 0 END AS total_purchase")
+    found = [tuple(r) for r in pur.value_classes(totals).orderBy("place").collect()]
+    ids = ["c0999"] + [f"c{i:04d}" for i in range(500)]
+    assert [(r[0], r[1], r[3]) for r in found] == [(c, i + 1, 8000 + 4 * i) for i, c in enumerate(ids)]
+    # Sales are 10000, so a customer's class changes once 8000 and 9500 have been reached before.
+    assert [r[4] for r in found] == ["A"] + ["B"] * 375 + ["C"] * 125

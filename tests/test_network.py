@@ -21,6 +21,7 @@ CASES = [
     (plan.host_fanout_and_blocks, plan.HOST_FANOUT_AND_BLOCKS_SQL, False),
     (plan.traffic_past_blocks, plan.TRAFFIC_PAST_BLOCKS_SQL, False),
     (plan.blocked_share_by_port, plan.BLOCKED_SHARE_BY_PORT_SQL, False),
+    (plan.host_sessions, plan.HOST_SESSIONS_SQL, False),
 ]
 
 
@@ -118,3 +119,10 @@ def test_filters_reach_the_scans(spark, sf_dir, capsys):
     assert "EqualTo(action,Blocked)" in capsys.readouterr().out
     plan.top_fanout_hosts(spark, sf_dir).explain("formatted")
     assert "EqualTo(proto,tcp)" in capsys.readouterr().out
+
+
+def test_sessions_end_after_more_than_the_idle_time(spark):
+    rows = [("10.0", "1.2.3.4.5", "9.9.9.9.1", "tcp", "7"), ("1810", "1.2.3.4.6", "9.9.9.9.1", None, "70000"), ("3610.000001", "1.2.3.4.5", "9.9.9.9.2", "udp", "x"), ("1", "1.2.3", "9.9.9.9.2", "udp", None), ("soon", "1.2.3", "9", "udp", "1")]
+    packets = spark.createDataFrame(rows, "time string, src_ip string, dst_ip string, proto string, protodata string")
+    found = net.host_sessions(packets).select("host", F.unix_micros("session_start"), F.unix_micros("session_end"), "packets", "bytes", "destinations")
+    assert sorted(map(tuple, found.collect())) == [("1.2.3", 1_000_000, 1_000_000, 1, 0, 1), ("1.2.3.4", 10_000_000, 1_810_000_000, 2, 7, 1), ("1.2.3.4", 3_610_000_001, 3_610_000_001, 1, 0, 1)]

@@ -21,6 +21,8 @@ CASES = [
     (plan.distinct_tweets, plan.DISTINCT_TWEETS_SQL),
     (plan.hashtag_reach, plan.HASHTAG_REACH_SQL),
     (plan.hashtag_cooccurrence, plan.HASHTAG_COOCCURRENCE_SQL),
+    (plan.hashtag_trend_by_day, plan.HASHTAG_TREND_BY_DAY_SQL),
+    (plan.trending_hashtags, plan.TRENDING_HASHTAGS_SQL),
 ]
 
 
@@ -151,3 +153,9 @@ def test_prolific_users_need_one_scan_and_one_parse(spark, sf_dir, capsys):
     plan.prolific_user_hashtags(spark, sf_dir).explain("formatted")
     text = capsys.readouterr().out.split("== Initial Plan ==")[-1]
     assert text.count("\nLocation:") == 1 and text.count("from_json(") == 1
+
+
+def test_days_are_those_of_utc(spark):
+    times = ["Mon Jan 05 23:43:33 -0200 2026", "Mon Jan 05 00:43:33 +0100 2026", "Fri Feb 30 10:00:00 +0000 2026", "2026-01-05", None, "Mon Jan 05 15:43:33 +0000 2026"]
+    days = spark.createDataFrame([(t,) for t in times], "created_at string").select(tw.created_day().cast("string")).collect()
+    assert [d[0] for d in days] == ["2026-01-06", "2026-01-04", None, None, None, "2026-01-05"]
