@@ -46,6 +46,7 @@ def nearby_population(tracts: DataFrame, radius_km: float = 50.0) -> DataFrame:
     Points on the sphere are put into cubes as wide as the straight line between two
     points ``radius_km`` apart, so all that are near lie in the same or a touching cube,
     also across the 180th meridian and around the poles. Rows with one id count once.
+    The copies for touching cubes are many times the table, so they are never broadcast.
     """
     chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2)) * (1 + 1e-9) + 1e-6
     rows = tracts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).dropDuplicates(["id"])
@@ -56,10 +57,10 @@ def nearby_population(tracts: DataFrame, radius_km: float = 50.0) -> DataFrame:
 
     # A dense cell's tracts are split into parts, each of which meets all tracts around it.
     parts = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / TRACTS_PER_SALT).alias("parts"))
-    centre = placed.join(parts, "cell").select("id", "lat", "lon", "cell", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+    centre = placed.join(parts.hint("merge"), "cell").select("id", "lat", "lon", "cell", F.pmod(F.xxhash64("id"), "parts").alias("part"))
     steps = F.array(*[F.struct(*[F.lit(d).cast("bigint").alias(c) for d, c in zip((x, y, z), "xyz")]) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
     moved = F.struct(*[(F.col("cell")[c] + F.col("step")[c]).alias(c) for c in "xyz"])
     around = placed.select("*", F.explode(steps).alias("step")).select(moved.alias("cell"), F.col("pop").alias("near_pop"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
-    around = around.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    near = centre.join(around, ["cell", "part"]).where(_distance_km("lat", "lon", "lat2", "lon2") <= radius_km)
+    around = around.join(parts.hint("merge"), "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    near = centre.join(around.hint("merge"), ["cell", "part"]).where(_distance_km("lat", "lon", "lat2", "lon2") <= radius_km)
     return near.groupBy("id").agg(F.count(F.lit(1)).alias("tracts"), F.sum("near_pop").alias("population"))

@@ -124,3 +124,8 @@ def test_equal_totals_are_placed_by_id(spark):
     assert [(r[0], r[1], r[3]) for r in found] == [(c, i + 1, 8000 + 4 * i) for i, c in enumerate(ids)]
     # Sales are 10000, so a customer's class changes once 8000 and 9500 have been reached before.
     assert [r[4] for r in found] == ["A"] + ["B"] * 375 + ["C"] * 125
+
+
+def test_copies_of_tracts_for_nearby_cells_are_never_broadcast(spark, sf_dir):
+    plan = census.nearby_population(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
