@@ -83,12 +83,29 @@ def top_influential(edges: DataFrame, k: int = 10) -> DataFrame:
     return top_k(citation_influence(edges).select("node", "score"), k, "score", "node")
 
 
+# Edges of one node that may meet its list of neighbours in one task.
+EDGES_PER_SALT = 4096
+# Pairs that a join may make in one task.
+PAIRS_PER_TASK = 2_000_000
+
+
+def _tasks_for(pairs: DataFrame) -> int:
+    """Tasks for a join that makes as many rows as the one value of ``pairs`` says. Its small input alone would get too few."""
+    least = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-int(pairs.first()[0] or 0) // PAIRS_PER_TASK))
+
+
 def distinct_two_hop_citers(edges: DataFrame) -> DataFrame:
     """Per cited node: distinct direct citers and distinct citers through one intermediate."""
     s = simple_directed(edges)
     direct = s.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("direct_citers"))
-    first, second = s.alias("f"), s.alias("s")
-    paths = first.join(second, F.col("f.dst") == F.col("s.src")).select(F.col("f.src").alias("m"), F.col("s.dst").alias("node"))
+    citers = direct.select(F.col("node").alias("via"), F.ceil(F.col("direct_citers") / EDGES_PER_SALT).alias("salts"), "direct_citers")
+    # A patent's citers are spread over several tasks (salts); its own few citations are copied to each.
+    first = s.withColumnRenamed("dst", "via").join(citers, "via").select("via", F.col("src").alias("m"), F.pmod(F.xxhash64("src"), "salts").alias("salt"))
+    onward = s.withColumnRenamed("src", "via").join(citers, "via")
+    second = onward.select("via", F.col("dst").alias("node"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1)).alias("salt"))
+    parts = _tasks_for(onward.agg(F.sum("direct_citers")))
+    paths = first.repartition(parts, "via", "salt").join(second.repartition(parts, "via", "salt"), ["via", "salt"]).select("m", "node")
     two = paths.where(F.col("m") != F.col("node")).distinct().groupBy("node").agg(F.count(F.lit(1)).alias("two_hop_citers"))
     return direct.join(two, "node", "left").select("node", "direct_citers", F.coalesce("two_hop_citers", F.lit(0)).alias("two_hop_citers"))
 
@@ -103,10 +120,6 @@ def undirected_degrees(und: DataFrame) -> DataFrame:
     return symmetrize(und).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
 
 
-# Edges of one node that may meet its list of neighbours in one task.
-EDGES_PER_SALT = 4096
-
-
 def triangles(und: DataFrame) -> DataFrame:
     """Every triangle once, as ``u, v, w``, from the degree-oriented graph."""
     deg = undirected_degrees(und)

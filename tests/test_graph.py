@@ -129,6 +129,12 @@ def test_long_citation_lists_lose_no_pair(spark, monkeypatch):
     assert got == {(a, b): 2 if b < 3 else 1 for b in range(30) for a in range(b)}
 
 
+def test_two_hop_citers_do_not_depend_on_how_the_work_is_spread(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(g, "EDGES_PER_SALT", 2)
+    monkeypatch.setattr(g, "PAIRS_PER_TASK", 2000)
+    assert_matches_sql(plan.distinct_two_hop_citers(spark, sf_dir), sf_dir, plan.DISTINCT_TWO_HOP_CITERS_SQL)
+
+
 def _best_division(edges):
     """Communities found one node at a time, as a yardstick: no two neighbours move at once."""
     ends, links = 2 * len(edges), {}
