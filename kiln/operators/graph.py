@@ -218,10 +218,13 @@ def members_together(sets: DataFrame, group: str, member: str) -> DataFrame:
     ``sets`` holds each (group, member) once. A long set is copied to as many tasks as
     it has runs of members, and each pairs its run with the whole set.
     """
-    sized = sets.join(sets.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_SALT).alias("_runs")), group)
+    sizes = sets.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    parts = _tasks_for(sizes.agg(F.sum(F.col("_size") * (F.col("_size") - 1) / 2)))
+    sized = sets.join(sizes.select(group, F.ceil(F.col("_size") / MEMBERS_PER_SALT).alias("_runs")), group)
     one = sized.select(group, F.col(member).alias("a"), F.pmod(F.xxhash64(member), "_runs").alias("_run"))
     all_others = sized.select(group, F.col(member).alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_runs") - 1)).alias("_run"))
-    return one.join(all_others, [group, "_run"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    met = one.repartition(parts, group, "_run").join(all_others.repartition(parts, group, "_run"), [group, "_run"])
+    return met.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def related_patents(edges: DataFrame, k: int = 10) -> DataFrame:

@@ -135,6 +135,14 @@ def test_two_hop_citers_do_not_depend_on_how_the_work_is_spread(spark, sf_dir, m
     assert_matches_sql(plan.distinct_two_hop_citers(spark, sf_dir), sf_dir, plan.DISTINCT_TWO_HOP_CITERS_SQL)
 
 
+def test_joins_get_tasks_by_the_pairs_they_make(spark, monkeypatch):
+    monkeypatch.setattr(g, "PAIRS_PER_TASK", 10)
+    sets = spark.createDataFrame([(s, m) for s in range(5) for m in range(20)], "s int, m int")
+    pairs = g.members_together(sets, "s", "m")
+    assert ", 95), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {r.shared for r in pairs.collect()} == {5}
+
+
 def _best_division(edges):
     """Communities found one node at a time, as a yardstick: no two neighbours move at once."""
     ends, links = 2 * len(edges), {}
