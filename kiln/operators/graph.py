@@ -329,14 +329,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rou
     n, sinks = nodes.agg(F.count(F.lit(1)), F.count_if("sink")).first()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("page_rank"))
-    weights = _durable(s.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("d")).alias("inv")))
+    # Edges stay where they are, sorted, in all rounds; only ranks and the flow between nodes travel.
+    parts = int(s.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weights = _durable(s.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("d")).alias("inv"))).repartition(parts, "src").sortWithinPartitions("src").persist()
     ranks = nodes.select("node", "sink", F.lit(1.0 / n).alias("pr"))
     lost = sinks / n
     for _ in range(max_rounds):
         # One round: rank flowing along edges, plus the sinks' mass spread over all nodes.
         flow = weights.join(ranks.select(F.col("node").alias("src"), "pr"), "src").groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("pr") * F.col("inv")).alias("c"))
         base = (1 - damping) / n + damping * lost / n
-        new = _durable(
+        new = _stored(
             ranks.join(flow, "node", "left")
             .select("node", "sink", F.col("pr").alias("old"), (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("pr"))
         )
@@ -346,4 +348,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rou
             break
     else:
         raise RuntimeError("PageRank did not converge")
+    weights.unpersist()
     return ranks.select("node", F.col("pr").alias("page_rank"))

@@ -115,6 +115,13 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
+def test_pagerank_keeps_its_edges_in_place_between_rounds(hand_edges, monkeypatch):
+    rounds, stored = [], g._stored
+    monkeypatch.setattr(g, "_stored", lambda df: (rounds.append(df._jdf.queryExecution().executedPlan().toString()), stored(df))[1])
+    assert g.pagerank(hand_edges).count() == 4
+    assert len(rounds) > 1 and all("InMemoryTableScan" in plan for plan in rounds)
+
+
 def test_triangles_do_not_depend_on_how_hubs_are_spread(spark, sf_dir, monkeypatch):
     und = g.undirected_edges(g.as_edges(spark.read.parquet(f"{sf_dir}/citations.parquet")))
     whole = g.global_clustering(und).collect()
