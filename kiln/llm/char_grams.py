@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Bits of a code that one unit takes.
 BITS = 12
@@ -50,3 +51,8 @@ def portions(texts: list[str | None], most_chars: int = 1 << 21) -> Iterator[sli
             lo, size = k + 1, 0
     if lo < len(texts):
         yield slice(lo, len(texts))
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what is made of them takes little memory at once."""
+    return (batch.slice(k, rows) for batch in batches for k in range(0, batch.num_rows, rows))

@@ -22,11 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from kiln.llm.char_grams import portions, slices
 from kiln.session import checkpoint_root
 from kiln.sources.tables import read_table
 
@@ -35,7 +37,7 @@ END_OF_DOCUMENT = 0
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 #: Characters of text whose new words go to the tokenizer together.
-TEXT_GROUP = 1 << 20
+TEXT_GROUP = 1 << 22
 #: Marks that may follow a word, alone or in runs. An apostrophe may start a contraction.
 MARKS = string.punctuation.replace("'", "")
 #: Letters whose lower case depends on their place or takes two characters.
@@ -44,6 +46,19 @@ SPECIAL_CASE = frozenset("\u03a3\u0130")
 Pattern = tuple[int, ...]
 
 
+def _strings(values: pa.Array) -> list[str]:
+    """Much faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _plain(words: pa.Array) -> np.ndarray:
+    """Which words are made of letters alone that lower-casing turns into one letter each."""
+    plain = np.array(pc.utf8_is_alpha(words))
+    wide = np.flatnonzero(plain & ~np.array(pc.string_is_ascii(words)))
+    plain[wide] = [unicodedata.is_normalized("NFC", w) and not SPECIAL_CASE.intersection(w) for w in _strings(words.take(pa.array(wide)))]
+    return plain
+
+
 class WordEncoder(dict):
     """Little-endian ids of whole texts for a tokenizer that never joins tokens across white space.
 
@@ -79,38 +94,39 @@ class WordEncoder(dict):
             else:
                 self.update((w, self._alone(w)) for w in some)
 
-    def learn(self, words: set[str]) -> None:
-        """Makes sure that all of ``words`` have ids.
+    def _words(self, words: pa.Array) -> list[bytes]:
+        """The ids of each of the distinct ``words``.
 
         Case never changes ids, and marks after letters are a pre-token of their
-        own, so only the lower-case letters of a word go to the tokenizer.
+        own, so of such words only the lower-case letters are looked up.
         """
+        core = pc.utf8_rtrim(words, MARKS)
+        plain = _plain(core)
+        found = pc.if_else(pa.array(plain), pc.utf8_lower(core), words).dictionary_encode()
+        units = _strings(found.dictionary)
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        parts = []
-        for w in words.difference(self):
-            core = w.rstrip(MARKS)
-            if core.isalpha() and (core.isascii() or unicodedata.is_normalized("NFC", core) and not SPECIAL_CASE.intersection(core)):
-                parts.append((w, core.lower(), w[len(core) :]))
-            else:
-                self[w] = self._alone(w)
-        self._learn_plain(list({core for _, core, _ in parts}.difference(self)))
-        for marks in {m for _, _, m in parts}.difference(self):
-            self[marks] = self._alone(marks)
-        self.update((w, self[core] + self[marks]) for w, core, marks in parts)
+        new = [(u, p) for u, p in zip(units, _plain(found.dictionary).tolist()) if u not in self]
+        self._learn_plain([u for u, p in new if p])
+        self.update((u, self._alone(u)) for u, p in new if not p)
+        known = [self[u] for u in units]
+        ids = [known[k] for k in found.indices.to_numpy().tolist()]
+        marked = np.flatnonzero(plain & np.array(pc.not_equal(core, words)))
+        for k, word, letters in zip(marked.tolist(), _strings(words.take(pa.array(marked))), pc.utf8_length(core).to_numpy()[marked].tolist()):
+            marks = word[letters:]
+            if marks not in self:
+                self[marks] = self._alone(marks)
+            ids[k] += self[marks]
+        return ids
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as the tokenizer gives them without special tokens added."""
-        at = 0
-        while at < len(texts):
-            group, size = [], 0
-            while at < len(texts) and size < TEXT_GROUP:
-                size += len(texts[at])
-                group.append(texts[at].replace("\n", " ").split(" "))
-                at += 1
-            self.learn(set().union(*group))
-            for words in group:
-                yield b"".join(map(self.__getitem__, words))
+        for part in portions(texts, TEXT_GROUP):
+            words = pc.split_pattern(pc.replace_substring(pa.array(texts[part], pa.string()), "\n", " "), " ")
+            found = words.flatten().dictionary_encode()
+            ids, number, ends = self._words(found.dictionary), found.indices.to_numpy().tolist(), words.offsets.to_numpy().tolist()
+            for lo, hi in zip(ends, ends[1:]):
+                yield b"".join(map(ids.__getitem__, number[lo:hi]))
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
@@ -140,7 +156,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = _encoder(spec.value), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in slices(batches):
             rows, ids = [], []
             for doc_id, raw in zip(batch.column(0).to_pylist(), encoder.encode([t or "" for t in batch.column(1).to_pylist()])):
                 raw += end
@@ -160,6 +176,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
             yield pa.RecordBatch.from_arrays(arrays, names=names)
         # The worker lives on for other tasks, which need the memory.
         encoder.clear()
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, schema)
