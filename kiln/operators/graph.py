@@ -87,6 +87,8 @@ def top_influential(edges: DataFrame, k: int = 10) -> DataFrame:
 EDGES_PER_SALT = 4096
 # Pairs that a join may make in one task.
 PAIRS_PER_TASK = 2_000_000
+# Links that a task keeps while nodes move between communities.
+TASK_LINKS = 250_000
 
 
 def _tasks_for(pairs: DataFrame) -> int:
@@ -259,23 +261,29 @@ def _move_nodes(links: DataFrame, ends: float, settled: float, max_rounds: int,
     """
     nodes = links.groupBy("node").agg(F.sum("w").alias("k"))
     state = _stored(nodes.join(start, "node") if start else nodes.withColumn("community", F.col("node")))
-    others = links.where(F.col("node") != F.col("nbr"))
+    # Staying is an option too, also for a node without links into its community: hence a link of no weight to itself.
+    others = links.where(F.col("node") != F.col("nbr")).select("node", "nbr", "w").unionByName(state.select("node", F.col("node").alias("nbr"), F.lit(0.0).alias("w")))
+    # Links stay where they are, sorted, in all rounds.
+    parts = 1 + links.count() // TASK_LINKS
+    others = others.repartition(parts, "nbr").sortWithinPartitions("nbr").persist()
     for turn in range(max_rounds):
-        near = others.join(state.select(F.col("node").alias("nbr"), "community"), "nbr").groupBy("node", "community").agg(F.sum("w").alias("w"))
-        # Staying is an option too, also for a node without links into its community.
-        options = near.unionByName(state.select("node", "community", F.lit(0.0).alias("w"))).groupBy("node", "community").agg(F.sum("w").alias("w"))
+        may_move = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
         total = state.groupBy("community").agg(F.sum("k").alias("total"))
-        own = state.select("node", "k", F.col("community").alias("own"))
-        weighed = options.join(total, "community").join(own, "node")
+        placed = state.join(total, "community").select(F.col("node").alias("nbr"), "community", "total")
+        # Only the links of nodes that may move travel, once, to their node.
+        near = others.where(may_move).join(placed, "nbr").select("node", "community", "total", "w").repartition(parts, "node")
+        options = near.groupBy("node", "community").agg(F.sum("w").alias("w"), F.first("total").alias("total"))
+        weighed = options.join(state.where(may_move).select("node", "k", F.col("community").alias("own")), "node")
         rest = F.col("total") - F.when(F.col("community") == F.col("own"), F.col("k")).otherwise(0.0)
         gain = F.round(F.col("w") - F.col("k") * rest / ends, 9)
         best = weighed.groupBy("node", "k", "own").agg(F.max(F.struct(gain.alias("gain"), (F.col("community") == F.col("own")).alias("stays"), (-F.col("community")).alias("to"))).alias("best"))
-        may_move = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
-        moved = _stored(best.select("node", "k", F.when(may_move, -F.col("best.to")).otherwise(F.col("own")).alias("community"), "own"))
+        waiting = state.where(~may_move).select("node", "k", "community", F.col("community").alias("own"))
+        moved = _stored(best.select("node", "k", (-F.col("best.to")).alias("community"), "own").unionByName(waiting))
         state = moved.select("node", "k", "community")
         count, moves = moved.agg(F.count(F.lit(1)), F.count_if(F.col("community") != F.col("own"))).first()
         if moves <= settled * count:
             break
+    others.unpersist()
     return state.select("node", "community")
 
 

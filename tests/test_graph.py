@@ -196,3 +196,11 @@ def test_separate_groups_are_communities(spark):
     groups = [(10 * c + i, 10 * c + j) for c in range(4) for i in range(6) for j in range(i)]
     und = spark.createDataFrame(groups + [(0, 10), (10, 20)], "a bigint, b bigint").select(*[getattr(g.F, f)("a", "b").alias(c) for f, c in (("least", "a"), ("greatest", "b"))])
     assert {(r.node, r.community) for r in g.communities(und).collect()} == {(10 * c + i, 10 * c) for c in range(4) for i in range(6)}
+
+
+def test_links_stay_in_place_while_nodes_move(spark, monkeypatch):
+    stored, plans = g._stored, []
+    monkeypatch.setattr(g, "_stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    links = stored(g.symmetrize(spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4)], "a bigint, b bigint")).selectExpr("node", "nbr", "1.0D AS w"))
+    assert g._move_nodes(links, 8.0, 0.0, 3).count() == 4
+    assert len(plans) > 1 and all("InMemoryTableScan" in plan for plan in plans[1:])
