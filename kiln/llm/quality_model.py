@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from kiln.llm.char_grams import BITS, characters, grams, portions
+from kiln.llm.char_grams import BITS, characters, grams, portions, slices
 from kiln.session import checkpoint_root, scratch_path
 from kiln.sources.tables import read_table
 
@@ -29,6 +29,10 @@ ORDER = 5
 START = " " * (ORDER - 1)
 #: N-grams whose probabilities are sent to the tasks at once.
 SHARD_GRAMS = 4_000_000
+#: Characters that a Python worker looks at together: each takes some hundred bytes of memory then.
+CHARS_AT_ONCE = 1 << 19
+#: Distinct n-grams that a task collects before it hands them on.
+MERGED_GRAMS = 1_000_000
 #: Rows of labels up to which they are copied to every task instead of shuffling the texts.
 SMALL_LABELS = 2_000_000
 #: A language's threshold is this quantile over its held-out trusted documents, times a margin for what they don't show.
@@ -40,27 +44,33 @@ STEADY_CHARS = 100
 def gram_counts(docs: DataFrame) -> DataFrame:
     """Every distinct n-gram of ``text`` with its count ``n`` in rows where ``trusted`` holds, 0 if in none."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts, waiting = [], [], 0
-
-        def merged() -> pa.RecordBatch:
-            code, where = np.unique(np.concatenate(codes), return_inverse=True)
-            return pa.RecordBatch.from_arrays([pa.array(code), pa.array(np.bincount(where, np.concatenate(counts)).astype(np.int64))], names=["gram", "n"])
+    def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        code, where = np.unique(np.concatenate(codes), return_inverse=True)
+        return code, np.bincount(where, np.concatenate(counts)).astype(np.int64)
 
-        for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counts merge as they come, so that a task holds no more than the distinct n-grams of its texts, in portions.
+        code, count, codes, counts, waiting = np.empty(0, np.int64), np.empty(0, np.int64), [], [], 0
+        for batch in slices(batches):
             texts, trusted = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), bool)
-            for part in portions(texts):
-                code, text = grams(*characters(texts[part], START), ORDER)
+            for part in portions(texts, CHARS_AT_ONCE):
+                found, text = grams(*characters(texts[part], START), ORDER)
                 for flag in (True, False):
-                    distinct, n = np.unique(code[trusted[part][text] == flag], return_counts=True)
+                    distinct, n = np.unique(found[trusted[part][text] == flag], return_counts=True)
                     codes.append(distinct)
-                    counts.append(n if flag else np.zeros(len(n)))
+                    counts.append(n if flag else np.zeros(len(n), np.int64))
                     waiting += len(n)
-            if waiting > 2_000_000:
-                yield merged()
-                codes, counts, waiting = [], [], 0
-        if waiting:
-            yield merged()
+                if waiting > MERGED_GRAMS:
+                    code, count = merged([code, *codes], [count, *counts])
+                    codes, counts, waiting = [], [], 0
+                    if len(code) > MERGED_GRAMS:
+                        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(count)], names=["gram", "n"])
+                        code, count = np.empty(0, np.int64), np.empty(0, np.int64)
+        code, count = merged([code, *codes], [count, *counts])
+        if len(code):
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(count)], names=["gram", "n"])
+        # The worker lives on for other tasks, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     return docs.select("text", "trusted").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -151,9 +161,9 @@ def log_likelihoods(docs: DataFrame, probabilities: DataFrame, shard_grams: int
         table = spark.sparkContext.broadcast(GramTable(part["gram"].to_numpy(), part["logp"].to_numpy()))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 texts, total, size = batch.column(0).to_pylist(), np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-                for part in portions(texts):
+                for part in portions(texts, CHARS_AT_ONCE):
                     chars, sizes = characters(texts[part], START)
                     code, text = grams(chars, sizes, ORDER)
                     total[part] = np.bincount(text, table.value.get(code), len(sizes))
