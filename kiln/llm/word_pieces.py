@@ -1,42 +1,36 @@
-"""SentencePiece encoding and decoding as joins against the piece table.
+"""SentencePiece encoding and decoding by joins against the piece table.
 
 Where no piece holds two neighbouring characters in a row, no merge can join them,
-so texts are cut there and each distinct fragment is encoded once.
-Its substrings are joined to the piece table and form a lattice; a fold over its
-positions keeps the best way to reach each. Byte-pair models have no sum of
-scores to maximise: they apply merges in order of rank. That gives exactly the
-path whose merges, sorted by rank and then by place, come first, so the fold
-compares sorted merges. Blocks of documents, stored as fragment numbers, exchange
-their distinct fragments for ids and put their texts together again.
+so texts are cut there and each distinct fragment of a block of texts is encoded once.
+Byte-pair models apply merges in order of rank: every round joins the neighbouring
+parts of all fragments to the table of merges, and each fragment takes its best one.
+Texts stay in their partition, so encoding needs neither a shuffle nor scratch files.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.session import scratch_path
 from kiln.sources.tables import read_table
 
 SPACE = "▁"
-#: Places a merge can have in a fragment.
-PLACES = 128
-#: Longer fragments, such as runs of one mark, go to the library's own encoder: the fold takes time by the square of the length.
-LONGEST_FRAGMENT = PLACES - 1
+#: Longer fragments, such as runs of one mark, go to the library's own encoder: each round takes one merge of a fragment.
+LONGEST_FRAGMENT = 127
+#: Characters whose distinct fragments are encoded together, which bounds a task's memory.
 BLOCK_CHARS = 16 << 20
-#: Distinct fragments whose lattices a task builds, few enough to sort in memory.
-TASK_FRAGMENTS = 50_000
+#: Fragments merged side by side, few enough for a processor's cache.
+MERGED = 1 << 14
 #: Fragments whose ids are put together at once.
 SLICE = 1 << 20
+NO_MERGE = np.iinfo(np.int64).max
 
 
 def _plain(sp: sentencepiece.SentencePieceProcessor) -> list[int]:
@@ -63,150 +57,130 @@ class Cutter:
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
 
-def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The merges that build a piece from its characters, as rank * 64 + place; null if merging ends elsewhere."""
-    parts, used = list(piece), []
-    while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, 1 << 50), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank == 1 << 50:
-            return None
-        used.append(PLACES * rank + sum(map(len, parts[:at])))
-        parts[at : at + 2] = ["".join(parts[at : at + 2])]
-    return sorted(used)
-
-
-def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
-    """One row ``piece, id, merges`` per piece that merging can reach."""
-    sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    plain = _plain(sp)
-    ranks = {sp.id_to_piece(i): round(-sp.get_score(i)) for i in plain if len(sp.id_to_piece(i)) > 1}
-    rows = [(sp.id_to_piece(i), i, m) for i in plain if (m := _merges(sp.id_to_piece(i), ranks)) is not None]
-    return spark.createDataFrame(rows, "piece string, id int, merges array<bigint>")
-
-
-def encode_words(words: DataFrame, pieces: DataFrame, first_byte_id: int) -> DataFrame:
-    """``word, places, ids`` for distinct ``word`` with ``places``. Characters without a piece become their bytes."""
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    size = F.length("word")
-    start = words.select("word", "places", F.explode(F.sequence(F.lit(1), size)).alias("start"))
-    edges = start.select("word", "places", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("length"))
-    # The first edge alone carries the places.
-    edges = edges.withColumn("places", F.when(F.col("start") + F.col("length") == 2, F.col("places")))
-    edges = edges.withColumn("piece", F.substring("word", F.col("start"), F.col("length")))
-    # The piece table has as many rows as the model, whatever the corpus.
-    edges = edges.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (F.col("length") == 1))
-    code = F.hex(F.encode("piece", "utf-8"))
-    octets = F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda i: F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int") + first_byte_id)
-    edge = F.struct("start", "length", F.coalesce("merges", F.array().cast("array<bigint>")).alias("merges"), F.when(F.col("id").isNull(), octets).otherwise(F.array("id")).alias("ids"))
-    lattice = edges.groupBy("word").agg(F.first("places", ignorenulls=True).alias("places"), F.collect_list(edge).alias("edges"))
-    path = "struct<merges:array<bigint>,ids:array<int>>"
-    last = F.lit((1 << 63) - 1)
-
-    def reach(best, end):
-        def way(e):
-            before = F.get(best, e["start"] - 1)
-            # More merges come first: the mark at the end sorts behind every merge.
-            merges = F.array_sort(F.concat(before["merges"], F.transform(e["merges"], lambda m: m + e["start"] - 1)))
-            return F.struct(merges.alias("merges"), F.concat(before["ids"], e["ids"]).alias("ids"))
-
-        ways = F.transform(F.filter("edges", lambda e: e["start"] + e["length"] == end + 1), way)
-        return F.concat(best, F.array(F.array_min(ways)).cast(f"array<{path}>"))
-
-    origin = F.array(F.struct(F.array(last), F.array().cast("array<int>")).cast(path))
-    return lattice.select("word", "places", F.aggregate(F.sequence(F.lit(1), size), origin, reach, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
-
-
-def _fragment_blocks(docs: DataFrame, model) -> DataFrame:
-    """Blocks of ``doc_id, text``: ids, fragments per document, their numbers, the fragments and the ids of overlong ones."""
-    known = "array<struct<n:int,ids:array<int>>>"
-    kind = pa.list_(pa.struct([("n", pa.int32()), ("ids", pa.list_(pa.int32()))]))
+class Merger:
+    """Encodes many fragments side by side. A part is the id of its piece, or the bitwise complement of its code point if it has none."""
+
+    def __init__(self, sp: sentencepiece.SentencePieceProcessor):
+        ids = {sp.id_to_piece(i): i for i in _plain(sp)}
+        self.char = ~np.arange(0x110000, dtype=np.int64)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.char[ord(piece)] = i
+        halves = [(ids[p[:k]], ids[p[k:]], i, round(-sp.get_score(i))) for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids]
+        left, right, self.whole, self.rank = np.array(sorted(halves) or np.empty((0, 4)), np.int64).T
+        self.pair = left << 32 | right
+        self.first_byte = sp.piece_to_id("<0x00>")
+
+    def _ranked(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge and then its place, which orders merges; ``NO_MERGE`` where the table has none."""
+        pair = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        row = np.minimum(np.searchsorted(self.pair, pair), max(len(self.pair) - 1, 0))
+        return np.where(self.pair[row] == pair, self.rank[row] << 32 | place, NO_MERGE) if len(self.pair) else np.full(len(pair), NO_MERGE)
+
+    def encode(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all fragments in a row and how many each has. No fragment is empty."""
+        part = self.char[np.frombuffer("".join(fragments).encode("utf-32-le"), "<u4")]
+        owner = np.repeat(np.arange(len(fragments)), np.fromiter(map(len, fragments), np.int64, len(fragments)))
+        place = np.arange(len(part))
+        done = []
+        merge = np.full(len(part), NO_MERGE)
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
+        merge[inner] = self._ranked(part[inner], part[inner + 1], place[inner])
+        while len(part):
+            opens = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+            best = np.minimum.reduceat(merge, opens)
+            more = best < NO_MERGE
+            going = np.repeat(more, np.diff(np.r_[opens, len(part)]))
+            done.append((owner[~going], part[~going]))
+            part, owner, place, merge = part[going], owner[going], place[going], merge[going]
+            at = np.searchsorted(place, best[more] & 0xFFFFFFFF)
+            part[at] = self.whole[np.searchsorted(self.pair, part[at] << 32 | part[at + 1])]
+            stays = np.ones(len(part), bool)
+            stays[at + 1] = False
+            at -= np.arange(len(at))
+            part, owner, place, merge = part[stays], owner[stays], place[stays], merge[stays]
+            # Only the pairs on both sides of a new part change.
+            merge[at] = NO_MERGE
+            changed = np.concatenate([at, at[at > 0] - 1])
+            changed = changed[changed + 1 < len(part)]
+            changed = changed[owner[changed] == owner[changed + 1]]
+            merge[changed] = self._ranked(part[changed], part[changed + 1], place[changed])
+        owner, part = (np.concatenate(x) for x in zip(*done)) if done else (np.empty(0, np.int64),) * 2
+        order = np.argsort(owner, kind="stable")
+        owner, part = owner[order], part[order]
+        # Characters without a piece become their bytes.
+        strange, which = np.unique(part[part < 0], return_inverse=True)
+        octets = [chr(~c).encode() for c in strange.tolist()]
+        times = np.ones(len(part), np.int64)
+        times[part < 0] = np.fromiter(map(len, octets), np.int64, len(octets))[which]
+        ids = np.repeat(part, times)
+        if len(strange):
+            table = np.array([list(o.ljust(4, b"\0")) for o in octets], np.int64)
+            byte = np.arange(len(ids)) - np.repeat(np.cumsum(times) - times, times)
+            row = np.searchsorted(strange, ids[ids < 0])
+            ids[ids < 0] = table[row, byte[ids < 0]] + self.first_byte
+        return ids.astype(np.int32), np.bincount(np.repeat(owner, times), minlength=len(fragments))
+
+
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id, ids``: the ids the model gives to each whole text, without control ids.
+
+    Null and empty texts have no ids. Repeated rows and null doc_ids stay; other
+    columns are ignored; an empty table gives an empty one.
+    """
+    with open(model_file, "rb") as f:
+        model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         # The library puts a space mark before a text; a line break keeps it apart from the fragment.
         lead = len(library.encode(SPACE + "\n"))
-        cutter = Cutter(library)
-
-        def block() -> pa.RecordBatch:
-            overlong = [{"n": n, "ids": library.encode("\n" + w)[lead:]} for w, n in numbers.items() if len(w) > LONGEST_FRAGMENT]
-            raw = np.frombuffer(codes, np.uint8).reshape(-1, 4).T.tobytes()
-            return pa.RecordBatch.from_pydict({
-                "ids": pa.array([ids], pa.list_(pa.int64())), "sizes": pa.array([sizes], pa.list_(pa.int64())),
-                "codes": pa.array([zstandard.ZstdCompressor(level=1).compress(raw)], pa.binary()),
-                "words": pa.array([list(numbers)], pa.list_(pa.string())), "overlong": pa.array([overlong], kind),
-            })
+        cutter, merger = Cutter(library), Merger(library)
+
+        def block() -> Iterator[pa.RecordBatch]:
+            """The ids of the texts gathered so far."""
+            words = list(numbers)
+            short = np.fromiter((len(w) <= LONGEST_FRAGMENT for w in words), bool, len(words))
+            plain = [w for w in words if len(w) <= LONGEST_FRAGMENT]
+            pieces, counts = (np.concatenate(x) for x in zip(*(merger.encode(plain[k : k + MERGED]) for k in range(0, len(plain) or 1, MERGED))))
+            overlong = [library.encode("\n" + words[n])[lead:] for n in np.flatnonzero(~short).tolist()]
+            length, first = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+            length[short], length[~short] = counts, np.fromiter(map(len, overlong), np.int64, len(overlong))
+            first[short] = np.cumsum(counts) - counts
+            first[~short] = len(pieces) + np.cumsum(length[~short]) - length[~short]
+            pieces = np.concatenate([pieces, *(np.array(x, np.int32) for x in overlong)])
+            ends = np.concatenate([[0], np.cumsum([len(c) for c in codes])]).astype(np.int64)
+            lo = 0
+            while lo < len(ids):
+                hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + SLICE, side="right")) - 1)
+                some = np.concatenate(codes[lo:hi])
+                after = np.concatenate([[0], np.cumsum(length[some])])
+                at = np.repeat(first[some] - after[:-1], length[some]) + np.arange(after[-1])
+                values = pa.ListArray.from_arrays(pa.array(after[ends[lo : hi + 1] - ends[lo]], pa.int32()), pa.array(pieces[at], pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[lo:hi], pa.int64()), values], names=["doc_id", "ids"])
+                lo = hi
 
         def fresh() -> tuple:
             numbers = defaultdict()
             numbers.default_factory = numbers.__len__
-            return [], [], array("i"), numbers, 0
+            return [], [], numbers, 0
 
-        ids, sizes, codes, numbers, chars = fresh()
+        ids, codes, numbers, chars = fresh()
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
                 words = cutter.fragments(text) if text else []
                 ids.append(doc_id)
-                sizes.append(len(words))
-                codes.extend(map(numbers.__getitem__, words))
+                codes.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 chars += len(text or "")
-                if chars >= BLOCK_CHARS:
-                    yield block()
-                    ids, sizes, codes, numbers, chars = fresh()
+                if chars >= block_chars:
+                    yield from block()
+                    ids, codes, numbers, chars = fresh()
         if ids:
-            yield block()
-
-    packed = docs.mapInArrow(run, f"ids array<bigint>, sizes array<bigint>, codes binary, words array<string>, overlong {known}")
-    return packed.select(F.monotonically_increasing_id().alias("block"), "*")
-
-
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, ids`` from blocks ``ids, sizes, codes, known``."""
-    for batch in batches:
-        for k in range(batch.num_rows):
-            doc_ids, sizes, codes, known = (batch.column(c)[k] for c in range(4))
-            doc_ids, ends = doc_ids.values, np.concatenate([[0], np.cumsum(sizes.values.to_numpy())]).astype(np.int64)
-            codes = np.frombuffer(zstandard.ZstdDecompressor().decompress(codes.as_py()), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
-            known = known.values
-            number, lists = known.field("n").to_numpy(), known.field("ids")
-            pieces, length = lists.flatten().to_numpy(), np.zeros(len(known), np.int64)
-            length[number] = lists.value_lengths().to_numpy()
-            first = np.zeros(len(known), np.int64)
-            first[number] = np.cumsum(length[number]) - length[number]
-            lo = 0
-            while lo < len(doc_ids):
-                hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + SLICE, side="right")) - 1)
-                some = codes[ends[lo] : ends[hi]]
-                after = np.concatenate([[0], np.cumsum(length[some])])
-                at = np.repeat(first[some] - after[:-1], length[some]) + np.arange(after[-1])
-                values = pa.ListArray.from_arrays(pa.array(after[ends[lo : hi + 1] - ends[lo]], pa.int32()), pa.array(pieces[at], pa.int32()))
-                yield pa.RecordBatch.from_arrays([doc_ids.slice(lo, hi - lo), values], names=["doc_id", "ids"])
-                lo = hi
+            yield from block()
 
-
-def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, ids``: the ids the model gives to each whole text, without control ids.
-
-    Null and empty texts have no ids. Repeated rows and null doc_ids stay; other
-    columns are ignored; an empty table gives an empty one.
-    """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fragments")
-    with open(model_file, "rb") as f:
-        model = spark.sparkContext.broadcast(f.read())
-    sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    written = _fragment_blocks(rows, model)
-    written.write.option("compression", "zstd").parquet(path)
-    blocks = spark.read.schema(written.schema).parquet(path)
-    asked = blocks.select("block", F.posexplode("words").alias("n", "word")).where(F.length("word") <= LONGEST_FRAGMENT)
-    # A fragment grows to dozens of edges, so the number of tasks follows the fragments, not their bytes.
-    tasks = 1 + asked.agg(F.approx_count_distinct("word")).first()[0] // TASK_FRAGMENTS
-    words = asked.repartition(tasks, "word").groupBy("word").agg(F.collect_list(F.struct("block", "n")).alias("places"))
-    answers = encode_words(words, piece_table(spark, model_file), sp.piece_to_id("<0x00>")).select(F.explode("places").alias("place"), "ids")
-    answers = answers.groupBy("place.block").agg(F.collect_list(F.struct("place.n", "ids")).alias("answers"))
-    known = F.concat("overlong", F.coalesce("answers", F.array().cast(written.schema["overlong"].dataType))).alias("known")
-    return blocks.drop("words").join(answers, "block", "left").select("ids", "sizes", "codes", known).mapInArrow(_put_together, "doc_id bigint, ids array<int>")
+    return rows.mapInArrow(run, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
