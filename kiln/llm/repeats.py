@@ -228,7 +228,8 @@ class _Block:
     def __init__(self, row: dict, length: int):
         self.ids, self.text, self.ends = _open(row)
         self.start, self.count, self.offset, self.hash, self.doc = stretches(self.text, self.ends, length)
-        self.hash >>= np.uint64(16)
+        # Anchors are the smallest of many hashes; an odd factor spreads them evenly over the buckets and keeps them apart.
+        self.hash = (self.hash >> np.uint64(16)) * np.uint64(0x9E3779B97F4B) & np.uint64((1 << 48) - 1)
         self.anchors, self.of = np.unique(self.hash, return_inverse=True)
         self.length = length
 
