@@ -8,9 +8,8 @@ on all rows its predecessor kept.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,18 +41,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages that an earlier document holds; characters cut in half go with them. Documents with nothing left are dropped."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b.decode("utf-8", "ignore") for b in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["_id", "_text", "kept_text"])
-
-    # Ids may be null or repeated. Rows with equal ids and texts lose the same passages.
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("_id")
-    changed = repeats.remove_repeats(docs).where(F.size("spans") > 0).select(key, "text_sha256", "kept").mapInArrow(decode, "_id string, _text binary, kept_text string")
-    keyed = docs.select("*", key, F.unhex(F.sha2("text", 256)).alias("_text"))
-    rows = keyed.join(changed.dropDuplicates(["_id", "_text"]), ["_id", "_text"], "left").where(F.col("kept_text").isNull() | F.col("kept_text").rlike(r"\S"))
-    return rows.withColumn("text", F.coalesce("kept_text", "text")).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"], F.col("text").isNull().alias("no_text"))
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others.alias("others")), carried_col="others", whole_characters=True)
+    rows = cut.select("carried.*", "spans", F.when(~F.col("carried.no_text"), F.col("kept").cast("string")).alias("text"))
+    left = rows.where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

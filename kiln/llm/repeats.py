@@ -27,6 +27,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from kiln.llm.suffix_sort import equal_substrings
 from kiln.session import checkpoint_root
@@ -97,27 +98,29 @@ def stretches(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Documents packed into rows ``block, ids, sizes, body``, sorted by id inside a block."""
+    """Documents packed into rows ``block, ids, sizes, body, carried``, sorted by id inside a block."""
 
-    def pack(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    def pack(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
         rows.sort(key=lambda r: r[0])
         ids, sizes = np.array([r[0] for r in rows], "<i8"), np.array([len(r[1]) for r in rows], "<i8")
         body = zstandard.ZstdCompressor(level=1).compress(b"".join(r[1] for r in rows))
-        return pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "sizes": [sizes.tobytes()], "body": pa.array([body], pa.binary())})
+        carried = pa.array([[r[2] for r in rows]], pa.list_(kind))
+        return pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "sizes": [sizes.tobytes()], "body": pa.array([body], pa.binary()), "carried": carried})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rows.append((doc_id, text or b""))
+            for doc_id, text, carried in zip(*(c.to_pylist() for c in batch.columns)):
+                rows.append((doc_id, text or b"", carried))
                 size += len(rows[-1][1])
                 if size >= block_bytes:
-                    yield pack(rows)
+                    yield pack(rows, batch.column(2).type)
                     rows, size = [], 0
         if rows:
-            yield pack(rows)
+            yield pack(rows, batch.column(2).type)
 
-    packed = docs.mapInArrow(run, "ids binary, sizes binary, body binary")
+    schema = StructType.fromDDL("ids binary, sizes binary, body binary").add("carried", ArrayType(docs.schema["carried"].dataType))
+    packed = docs.mapInArrow(run, schema)
     return packed.select(F.monotonically_increasing_id().alias("block"), "*")
 
 
@@ -274,7 +277,9 @@ class _Block:
         return np.cumsum(edge[:-1], dtype=np.int32) > 0
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES, carried_col: str | None = None, whole_characters: bool = False
+) -> DataFrame:
     """Removes from every text the bytes of each ``length``-byte string that also starts in a document with a smaller id.
 
     One row per document: ``doc_id, n_bytes, spans`` (the maximal removed runs as
@@ -283,7 +288,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     compared as UTF-8 bytes of the input and never cross documents; overlaps
     count. A null text is empty, texts shorter than ``length`` stay whole, rows
     with equal ids never remove each other's text, and a null id counts as the
-    largest. Other columns are ignored. ``length`` lies between 32 and 150.
+    largest. ``length`` lies between 32 and 150.
+
+    Of the other columns, ``carried_col`` comes back with its row as ``carried``,
+    which spares a join with ``docs``; put several into a struct. With
+    ``whole_characters``, characters cut in half are missing from ``kept`` too.
 
     ``block_bytes`` bounds what a task holds at once; raise it with the input,
     since every block sends a parcel to each bucket and buckets outnumber blocks four to one.
@@ -292,7 +301,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         raise ValueError("length must lie between 32 and 150 bytes")
     checkpoint_root(docs.sparkSession)
     none = np.iinfo(np.int64).max
-    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(none)).alias("doc_id"), F.col(text_col).cast("string").cast("binary").alias("text"))
+    carried = F.col(carried_col) if carried_col else F.lit(None).cast("string")
+    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(none)).alias("doc_id"), F.col(text_col).cast("string").cast("binary").alias("text"), carried.alias("carried"))
     blocks = _blocks(rows, block_bytes).checkpoint()
     buckets = max(16, 4 * blocks.count())
 
@@ -333,18 +343,22 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 mask, text = gone[a:b], block.text[a:b]
                 turns = np.flatnonzero(np.diff(np.r_[False, mask, False])).tolist()
                 spans.append([{"start": s, "end": e} for s, e in zip(turns[::2], turns[1::2])])
-                kept.append((text[~mask] if turns else text).tobytes())
+                left = (text[~mask] if turns else text).tobytes()
+                kept.append(left.decode("utf-8", "ignore").encode() if turns and whole_characters else left)
                 sizes.append(b - a)
                 digests.append(hashlib.sha256(text.tobytes()).digest())
-            yield {"doc_id": [None if i == none else i for i in ids], "n_bytes": sizes, "spans": spans, "kept": kept, "text_sha256": digests}
+            yield {"doc_id": [None if i == none else i for i in ids], "n_bytes": sizes, "spans": spans, "kept": kept, "text_sha256": digests, "carried": row["carried"][lo : lo + 1000]}
 
     parcel = "bucket int, block bigint, load binary"
     shared = _answers(blocks.mapInArrow(_each_row(ask, PARCEL), parcel), _shared_anchors).checkpoint()
     known = blocks.join(shared, "block", "left")
     held = _answers(known.mapInArrow(_each_row(send, PARCEL), parcel), _smallest_holders(length)).withColumnRenamed("answers", "held")
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", span), ("kept", pa.binary()), ("text_sha256", pa.binary())])
-    return known.join(held, "block", "left").mapInArrow(_each_row(finish, result), "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary, text_sha256 binary")
+    kind = rows.select("carried").limit(0).toArrow().schema.field("carried").type
+    result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", span), ("kept", pa.binary()), ("text_sha256", pa.binary()), ("carried", kind)])
+    columns = StructType.fromDDL("doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary, text_sha256 binary")
+    cut = known.join(held, "block", "left").mapInArrow(_each_row(finish, result), columns.add("carried", rows.schema["carried"].dataType))
+    return cut if carried_col else cut.drop("carried")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
