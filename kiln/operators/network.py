Move each packet's destination only once in host_sessions

Symptom: host_sessions shuffled 165 MB for 25 MB of packets, since whole packets moved twice and the table of time slots three times.
Evidence: Per stage, packets moved by host and slot to learn their session (46 MB), then again by session and destination to count distinct ones (46 MB); joins and slots made up the rest.
Fix: Destinations are grouped once per host with the slots in which they were met. Only numbers per slot travel on, and a destination counts in a session if it was last met before the session's start. No join is left.
Effect: at 1 GB of input CPU 581 -> 457 s, shuffle 1.77 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 352 -> 252 MB; at 6 GB of input CPU 2503 -> 1570 s, shuffle 10.77 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 61 -> 28 s, peak JVM execution memory of a task 453 -> 570 MB; with hot keys, at 1 GB of input CPU 564 -> 397 s, shuffle 1.76 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 352 -> 252 MB.

@@ -238,19 +238,35 @@ def host_sessions(packets: DataFrame, idle_seconds: int = 1800) -> DataFrame:
 
     Packets in one slot of that length always share a session, so only slots are
     put in order: a busy host is a short list of slots, not a task full of packets.
-    Destinations keep their port. Payloads that are no number up to 65535 count as 0 bytes.
+    Destinations are told apart before that, once per host, and travel on as the
+    numbers met per slot. They keep their port; a host without address has no session.
+    Payloads that are no number up to 65535 count as 0 bytes.
     """
     idle = idle_seconds * 1_000_000
     length = F.when(full_match("protodata", "[0-9]+"), F.col("protodata").try_cast("bigint"))
     sent = packets.select(
         F.substring_index("src_ip", ".", 4).alias("host"), "dst_ip", epoch_micros("time").alias("at"), F.when(length <= 65535, length).otherwise(0).alias("bytes")
     ).where(F.col("at").isNotNull())
-    sent = sent.withColumn("slot", F.col("at") - F.pmod("at", F.lit(idle)))
-    in_order = Window.partitionBy("host").orderBy("slot")
-    slots = sent.groupBy("host", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    starts = F.when(F.coalesce(F.col("first") - F.lag("last").over(in_order) > idle, F.lit(True)), F.col("first"))
-    slots = slots.withColumn("starts", starts).select("host", "slot", F.last("starts", ignorenulls=True).over(in_order).alias("start"))
-    found = sent.join(slots, ["host", "slot"]).groupBy("host", "start").agg(
-        F.max("at").alias("end"), F.count(F.lit(1)).alias("packets"), F.sum("bytes").alias("bytes"), F.count_distinct("dst_ip").alias("destinations")
+    sent = sent.withColumn("slot", F.col("at") - F.pmod("at", F.lit(idle))).where(F.col("host").isNotNull())
+    # Each slot in which a host met a destination, with the slot before it in which they had met.
+    met = sent.where(F.col("dst_ip").isNotNull()).groupBy("host", "dst_ip").agg(F.sort_array(F.collect_set("slot")).alias("slots")).select(
+        "host", F.inline(F.transform("slots", lambda slot, i: F.struct(slot.alias("slot"), F.get("slots", i - 1).alias("met_before"))))
+    )
+    no_slot = F.lit(None).cast("bigint")
+    traffic = sent.select("host", "slot", no_slot.alias("met_before"), "at", "bytes", F.lit(1).alias("packets"), F.lit(0).alias("destinations"))
+    meetings = met.select("host", "slot", "met_before", no_slot.alias("at"), F.lit(0).alias("bytes"), F.lit(0).alias("packets"), F.lit(1).alias("destinations"))
+    slots = traffic.unionByName(meetings).groupBy("host", "slot", "met_before").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), *[F.sum(c).alias(c) for c in ("packets", "bytes", "destinations")]
+    )
+    # A slot's own row, with its times, comes before those of destinations met earlier.
+    in_order = Window.partitionBy("host").orderBy("slot", F.col("met_before").asc_nulls_first())
+    previous = F.last("last", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.coalesce(F.col("first") - previous > idle, F.lit(True)), F.col("first"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slots = slots.withColumn("starts", starts).withColumn("start", F.last("starts", ignorenulls=True).over(so_far))
+    # A destination counts once in a session: in the first slot in which it was met since the start.
+    is_new = F.coalesce(F.col("met_before") + idle <= F.col("start"), F.lit(True))
+    found = slots.groupBy("host", "start").agg(
+        F.max("last").alias("end"), F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes"), F.sum(F.when(is_new, F.col("destinations")).otherwise(0)).alias("destinations")
     )
     return found.select("host", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"), "packets", "bytes", "destinations")

@@ -126,3 +126,17 @@ def test_sessions_end_after_more_than_the_idle_time(spark):
     packets = spark.createDataFrame(rows, "time string, src_ip string, dst_ip string, proto string, protodata string")
     found = net.host_sessions(packets).select("host", F.unix_micros("session_start"), F.unix_micros("session_end"), "packets", "bytes", "destinations")
     assert sorted(map(tuple, found.collect())) == [("1.2.3", 1_000_000, 1_000_000, 1, 0, 1), ("1.2.3.4", 10_000_000, 1_810_000_000, 2, 7, 1), ("1.2.3.4", 3_610_000_001, 3_610_000_001, 1, 0, 1)]
+
+
+def test_destinations_count_once_in_each_session(spark):
+    # Slots of half an hour: the first session fills three of them, the second begins over an hour later.
+    times = {"a": (0, 10, 1700, 3400, 9000), "b": (1700, 3400, 9000, 9001), "c": (5000,), None: (20, 9002)}
+    rows = [(str(t), "1.2.3.4.5", d, "1") for d, at in times.items() for t in at] + [("5", None, "a", "1"), ("5", None, None, "1"), ("6", "1.2.3.5.5", None, "1")]
+    found = net.host_sessions(spark.createDataFrame(rows, "time string, src_ip string, dst_ip string, protodata string"))
+    got = found.select("host", F.unix_micros("session_start") / 1_000_000, "packets", "bytes", "destinations").collect()
+    assert sorted(map(tuple, got)) == [("1.2.3.4", 0, 8, 8, 3), ("1.2.3.4", 9000, 4, 4, 2), ("1.2.3.5", 6, 1, 1, 0)]
+
+
+def test_sessions_move_destinations_once(spark, sf_dir):
+    moves = [line for line in plan.host_sessions(spark, sf_dir)._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert len(moves) == 3 and sum("dst_ip" in line for line in moves) == 1
