Send citation lists instead of pairs in related_patents

Symptom: related_patents shuffled 178 MB for 3 MB of citations.
Evidence: Per stage, each pair of patents cited together moved as a row of its own to be counted (58 MB), then again in both orders to be ranked (73 MB). The citations moved six times before that.
Fix: Each patent gets the whole lists in which it is cited and counts its partners on the spot, so that only its ten best per task move on. Patents in over 512 lists get their partners one by one, spread over all tasks. hashtag_suggestions shares the operator.
Effect: at 1 GB of input CPU 594 -> 426 s, shuffle 2.02 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 22 -> 3 s, peak JVM execution memory of a task 1141 -> 206 MB; at 6 GB of input CPU 2250 -> 1508 s, shuffle 14.12 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -212,28 +212,54 @@ def connected_components(nodes: DataFrame, und: DataFrame, max_rounds: int = 200
 
 # Members of one set that one task pairs with all the others.
 MEMBERS_PER_SALT = 1024
+# A key with more lists than this is busy. Only so many keys are treated so, to keep their table small at any size.
+LISTS_PER_KEY = 512
+BUSY_KEYS = 1000
 
 
-def members_together(sets: DataFrame, group: str, member: str) -> DataFrame:
+def _busiest(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with most rows, if those are many."""
+    return top_k(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > LISTS_PER_KEY), BUSY_KEYS, "_rows", key)
+
+
+def _brought_together(lists: DataFrame, key: str, busy: DataFrame, tasks: int) -> DataFrame:
+    """All ``members`` of a key's lists as rows (key, spread, member), equal ones in one task.
+
+    A list takes far less room on its way than its members in rows of their own. Only those of
+    the few busy keys travel one by one, so that ``spread`` deals them out to all tasks.
+    """
+    is_busy = F.col("_rows").isNotNull()
+    alone = F.transform("members", lambda member: F.array(member))
+    sent = lists.join(F.broadcast(busy), key, "left").select(key, is_busy.alias("busy"), F.explode(F.when(is_busy, alone).otherwise(F.array("members"))).alias("members"))
+    spread = F.when(F.col("busy"), F.xxhash64("members")).otherwise(0).alias("spread")
+    return sent.select(key, spread, "members").repartition(tasks, key, "spread").select(key, "spread", F.explode("members").alias("member"))
+
+
+def members_together(sets: DataFrame, group: str, member: str, both_orders: bool = False) -> DataFrame:
     """For every two members of a common set: ``a < b`` and ``shared``, the number of sets that hold both.
 
     ``sets`` holds each (group, member) once. A long set is copied to as many tasks as
-    it has runs of members, and each pairs its run with the whole set.
+    it has runs of members, and each pairs its run with the whole set. With ``both_orders``,
+    each two members come twice, also as ``a > b``, and those of one ``a`` are close together.
     """
     sizes = sets.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    parts = _tasks_for(sizes.agg(F.sum(F.col("_size") * (F.col("_size") - 1) / 2)))
-    sized = sets.join(sizes.select(group, F.ceil(F.col("_size") / MEMBERS_PER_SALT).alias("_runs")), group)
-    one = sized.select(group, F.col(member).alias("a"), F.pmod(F.xxhash64(member), "_runs").alias("_run"))
-    all_others = sized.select(group, F.col(member).alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_runs") - 1)).alias("_run"))
-    met = one.repartition(parts, group, "_run").join(all_others.repartition(parts, group, "_run"), [group, "_run"])
-    return met.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    tasks = _tasks_for(sizes.agg(F.sum(F.col("_size") * (F.col("_size") - 1) / 2)))
+    lists = sets.where(F.col(group).isNotNull()).groupBy(group).agg(F.collect_list(member).alias("members"))
+    runs = lists.select(group, "members", F.explode(F.sequence(F.lit(1), F.size("members"), F.lit(MEMBERS_PER_SALT))).alias("first"))
+    each = runs.repartition(tasks, group, "first").select(F.explode(F.slice("members", F.col("first"), F.lit(MEMBERS_PER_SALT))).alias("a"), "members")
+    if not both_orders:
+        each = each.select("a", F.filter("members", lambda b: b > F.col("a")).alias("members"))
+    # Pairs are counted where they arrive, which takes twice the room of counts that arrive half done: hence more tasks.
+    counting = (4 if both_orders else 2) * tasks
+    pairs = _brought_together(each, "a", _busiest(sets.select(F.col(member).alias("a")), "a"), counting).where(F.col("a") != F.col("member"))
+    return pairs.groupBy("a", "spread", F.col("member").alias("b")).agg(F.count(F.lit(1)).alias("shared")).select("a", "b", "shared")
 
 
 def related_patents(edges: DataFrame, k: int = 10) -> DataFrame:
     """For each patent the k others most often cited together with it: node, place, related, shared."""
-    pairs = members_together(simple_directed(edges), "src", "dst")
-    both = F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("related"), "shared"), F.struct(F.col("b").alias("node"), F.col("a").alias("related"), "shared")))
-    return top_n_per_group(pairs.select(both), "node", k, "shared", "related", "place").select("node", "place", "related", "shared")
+    # Dealt out by citing patent, the edges stay in place until its list is complete.
+    pairs = members_together(simple_directed(edges.repartition("src")), "src", "dst", both_orders=True)
+    return top_n_per_group(pairs.select(F.col("a").alias("node"), F.col("b").alias("related"), "shared"), "node", k, "shared", "related", "place").select("node", "place", "related", "shared")
 
 
 def _stored(df: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -136,6 +138,21 @@ def test_long_citation_lists_lose_no_pair(spark, monkeypatch):
     assert got == {(a, b): 2 if b < 3 else 1 for b in range(30) for a in range(b)}
 
 
+def test_pairs_come_in_both_orders_on_request(spark, monkeypatch):
+    sets = spark.createDataFrame([(s, m) for s in range(9) for m in (0, s + 1, s + 2)] + [(None, 1), (None, 2)], "s int, m int")
+    want = {(r.a, r.b): r.shared for r in g.members_together(sets, "s", "m").collect()}
+    # Member 0 is in all sets: with many of those it is busy, and its partners are dealt out one by one.
+    for most in (512, 5):
+        monkeypatch.setattr(g, "LISTS_PER_KEY", most)
+        rows = g.members_together(sets, "s", "m", both_orders=True).collect()
+        assert len(rows) == 2 * len(want) and {(r.a, r.b): r.shared for r in rows} == want | {(b, a): n for (a, b), n in want.items()}
+
+
+def test_related_patents_travel_in_lists(spark, sf_dir):
+    steps = plan.related_patents(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(a#\w+, spread#", steps) and not re.search(r"Exchange hashpartitioning\(a#\w+, b#", steps)
+
+
 def test_two_hop_citers_do_not_depend_on_how_the_work_is_spread(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(g, "EDGES_PER_SALT", 2)
     monkeypatch.setattr(g, "PAIRS_PER_TASK", 2000)
